@@ -20,7 +20,8 @@ def spark():
 
     session = build_session("local[8]", shuffle_partitions=8, app_name="shelfwise-tests",
                             extra={"spark.driver.memory": "8g"})
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-test-ckpt-"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-test-ckpt-"))
     yield session
     session.stop()
 
