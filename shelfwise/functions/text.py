@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space, as ``str.strip`` sees it for the characters that
-# occur in rating and catalogue files.  ``\z`` is the absolute end of input
-# (Java's ``$`` also matches before a final line break).
-_EDGE_SPACE = r"^\s+|\s+\z"
-
 # A field of a ';'-separated line where double quotes toggle a quoted state
 # in which ';' is text.  Each match starts at the separator in front of the
 # field (the caller prepends one), so empty fields are kept.  Possessive
@@ -30,14 +25,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters stripped from both ends of a field: space, tab,
+# line feed, vertical tab, form feed and carriage return (Java's \s).
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c) -> Column:
     """Remove every double quote, strip surrounding white space; empty is null."""
-    stripped = strip_space(F.regexp_replace(_col(c), '"', ""))
+    stripped = strip_space(F.translate(_col(c), '"', ""))
     return F.when(stripped != "", stripped)
 
 

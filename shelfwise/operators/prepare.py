@@ -32,19 +32,17 @@ def clean_ratings(book_ratings: DataFrame) -> DataFrame:
     ratings outside 0..10.  Columns: event_id, user_id, isbn, rating (double),
     loaded_at.
     """
-    cleaned = (
-        book_ratings
-        .select("event_id", "user_id", "isbn", "rating", "loaded_at")
-        .dropDuplicates(["event_id"])
-        .select(
-            "event_id", "user_id",
-            clean_text("isbn").alias("isbn"),
-            F.col("rating").cast("double").alias("rating"),
-            "loaded_at",
-        )
-    )
-    return cleaned.where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull()
-                         & F.col("rating").isNotNull())
+    cleaned = book_ratings.select(
+        "event_id", "user_id",
+        clean_text("isbn").alias("isbn"),
+        F.col("rating").cast("double").alias("rating"),
+        "loaded_at",
+    ).where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull()
+            & F.col("rating").isNotNull())
+    # Copies of an event are identical rows, so a distinct over the cleaned
+    # columns keeps one per event; it is a hash aggregate, and filters on its
+    # columns (such as rating > 0) are pushed below its shuffle.
+    return cleaned.distinct()
 
 
 def explicit_ratings(cleaned: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def feedback_counts(cleaned: DataFrame) -> DataFrame:
 
 def rating_distribution(book_ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value over distinct events, nulls left out."""
-    events = book_ratings.select("event_id", "rating").dropDuplicates(["event_id"])
-    return (events.where(F.col("rating").isNotNull())
+    events = book_ratings.select("event_id", "rating").where(F.col("rating").isNotNull()).distinct()
+    return (events
             .groupBy(F.col("rating").cast("int").alias("rating"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -169,8 +169,8 @@ def duplicate_ratings_report(book_ratings: DataFrame) -> DataFrame:
     """Redelivered copies, and (reader, book) pairs rated under several events."""
     totals = book_ratings.agg(F.count(F.lit(1)).alias("n_rows"),
                               F.count_distinct("event_id").alias("n_events"))
-    events = (book_ratings.select("event_id", "user_id", "isbn").dropDuplicates(["event_id"])
-              .where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull()))
+    events = (book_ratings.select("event_id", "user_id", "isbn")
+              .where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull()).distinct())
     pairs = (events.groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("c"))
              .agg(F.count_if(F.col("c") >= 2).alias("repeated_pairs")))
     return totals.crossJoin(pairs).select(
