@@ -143,3 +143,32 @@ typed AS (
   FROM split WHERE len(f) <= 8
 )
 SELECT * FROM typed WHERE isbn IS NOT NULL AND title IS NOT NULL"""
+
+
+REPAIRED_CATALOG_SCHEMA = ", ".join(f"{c} string" for c in drops.BOOK_COLUMNS)
+
+
+def load_repaired_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the catalogue drops, then read the written files with the CSV reader.
+
+    The files are read the way the segmentation job loads them: Latin-1,
+    ';'-separated, column names supplied and no header row expected, so the
+    header line comes back as a data row.  Empty fields read as null.
+    """
+    kept = drops.repair_book_lines(Tables(spark, data_dir).book_file_lines)
+    path = new_work_dir(spark, "repaired_catalog")
+    drops.write_repaired_book_files(kept, path)
+    books = (spark.read.schema(REPAIRED_CATALOG_SCHEMA)
+             .option("sep", ";").option("encoding", "ISO-8859-1").option("header", False)
+             .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+             .csv(path))
+    return books.select("file_name", *drops.BOOK_COLUMNS)
+
+
+LOAD_REPAIRED_CATALOG_SQL = f"""WITH {BOOK_LINES_CTE},
+kept AS (SELECT file_name, string_split(text, ';') AS f FROM lines
+         WHERE NOT blank AND len(string_split(text, ';')) = 8)
+SELECT file_name, NULLIF(f[1], '') AS isbn, NULLIF(f[2], '') AS title, NULLIF(f[3], '') AS author,
+       NULLIF(f[4], '') AS year, NULLIF(f[5], '') AS publisher, NULLIF(f[6], '') AS image_url_s,
+       NULLIF(f[7], '') AS image_url_m, NULLIF(f[8], '') AS image_url_l
+FROM kept"""
