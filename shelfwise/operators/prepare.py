@@ -101,24 +101,24 @@ def global_ordinal(df: DataFrame, order_cols: list, name: str,
 
     Rows are range-partitioned by the order, sorted within partitions and
     numbered locally; each partition's offset is the number of rows in the
-    partitions before it.  The numbered table is checkpointed so the local
-    numbers stay fixed, and the offset table has one row per partition, so
-    it is broadcast.  ``order_cols`` must define a total order.
+    partitions before it.  The numbered table is written once under the
+    shared work folder (``spark.checkpoint.dir``), which fixes the local
+    numbers and cuts the lineage; the offset table has one row per
+    partition, so it is broadcast.  ``order_cols`` must define a total order.
     """
-    spark = df.sparkSession
-    from shelfwise.session import checkpoint_root
+    from shelfwise.session import new_work_dir
 
-    checkpoint_root(spark)
+    spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     local_bits = 33
-    numbered = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), local_bits))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << local_bits) - 1)))
-        .checkpoint(eager=True)
-    )
+    path = new_work_dir(spark, "ordinal")
+    (df.repartitionByRange(n, *order_cols)
+     .sortWithinPartitions(*order_cols)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .withColumn("_part", F.shiftright(F.col("_mid"), local_bits))
+     .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << local_bits) - 1)))
+     .write.parquet(path))
+    numbered = spark.read.parquet(path)
     offsets = _offsets_by_partition(numbered)
     return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))

@@ -135,33 +135,30 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
 
     Edges are ``lo + i * ((hi - lo) / bins)``; bin i holds e_i <= v < e_(i+1)
     and the last bin also holds ``hi``.  A constant column spans lo - 0.5 to
-    hi + 0.5.  The range is a one-row aggregate joined as a scalar; values are
-    binned against the same edge expressions, then counted with a partial
-    aggregate, so only ``bins`` rows leave the map side.
+    hi + 0.5.  The range is a one-row aggregate read as two scalars; values
+    are then binned against the same edge expressions and counted with a
+    partial aggregate, so only ``bins`` rows per task reach the shuffle.
     """
+    spark = values.sparkSession
     v = F.col(col).cast("double")
-    rng = values.agg(F.min(v).alias("_lo0"), F.max(v).alias("_hi0"))
-    rng = rng.select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    lo, hi = values.agg(F.min(v), F.max(v)).first()
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, n bigint")
+    lo, hi = (lo - 0.5, hi + 0.5) if lo == hi else (float(lo), float(hi))
+    width = (F.lit(hi) - F.lit(lo)) / F.lit(float(bins))
 
     def edge(i):
-        return F.col("_lo") + i.cast("double") * width
+        return F.lit(lo) + i.cast("double") * width
 
-    binned = (values.where(v.isNotNull()).select(v.alias("_v"))
-              .crossJoin(F.broadcast(rng))
-              .withColumn("_b0", F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")) / width),
-                                                    F.lit(0)), F.lit(bins - 1)).cast("int")))
+    b0 = F.least(F.greatest(F.floor((v - F.lit(lo)) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
+    binned = values.where(v.isNotNull()).select(v.alias("_v"), b0.alias("_b0"))
     b = (F.when(F.col("_v") < edge(F.col("_b0")), F.col("_b0") - 1)
          .when((F.col("_b0") < bins - 1) & (F.col("_v") >= edge(F.col("_b0") + 1)), F.col("_b0") + 1)
          .otherwise(F.col("_b0")))
     counts = binned.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    all_bins = rng.select("_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return (all_bins.join(counts, "bin", "left")
-            .select(F.col("bin").cast("int").alias("bin"),
-                    edge(F.col("bin")).alias("lower"),
-                    edge(F.col("bin") + 1).alias("upper"),
+    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return (all_bins.join(F.broadcast(counts), "bin", "left")
+            .select("bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 

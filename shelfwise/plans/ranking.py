@@ -72,7 +72,7 @@ def user_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demo reader's five best-rated books with title and author."""
     inputs = RatingInputs(spark, data_dir)
     filtered = inputs.filtered
-    return ranking.user_top_rated(filtered, inputs.catalog, ranking.demo_reader(filtered), 5)
+    return ranking.user_top_rated(filtered, inputs.catalog, ranking.demo_reader_id(filtered), 5)
 
 
 USER_TOP_RATED_SQL = f"""WITH {FILTERED_CATALOG_CTE}{DEMO_CTE},
@@ -86,7 +86,7 @@ SELECT t.rank, t.isbn, t.rating, c.title, c.author FROM top t LEFT JOIN catalog
 def unseen_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books of the filtered ratings the demo reader has not rated."""
     filtered = RatingInputs(spark, data_dir).filtered
-    return ranking.unseen_books(filtered, ranking.demo_reader(filtered))
+    return ranking.unseen_books(filtered, ranking.demo_reader_id(filtered))
 
 
 UNSEEN_BOOKS_SQL = f"""WITH {FILTERED_CTE}{DEMO_CTE}

@@ -111,7 +111,7 @@ def recommendation_run(spark: SparkSession, data_dir: str, rank: int = DEFAULT_R
     write_csv(metrics, f"{out}/metrics")
     scored_test.unpersist()
 
-    demo = ranking.demo_reader(filtered)
+    demo = ranking.demo_reader_id(filtered)
     recs = recommend.recommend_for_user(filtered, model, catalog, demo, 10, g)
     write_csv(recs, f"{out}/recommendations")
     return read_csv(spark, f"{out}/metrics", "metric string, value double")

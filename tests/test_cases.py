@@ -213,10 +213,9 @@ def test_cluster_personas_rule(spark):
 def test_recommend_for_unknown_user_raises(spark):
     filtered = spark.createDataFrame([(1, 1, "A", 5.0)], "event_id bigint, user_id bigint, isbn string, rating double")
     catalog = spark.createDataFrame([("A", "t", "a", 2000, "p")], "isbn string, title string, author string, year int, publisher string")
-    user = spark.createDataFrame([(99,)], "user_id bigint")
     with pytest.raises(ValueError):
         from shelfwise.operators.recommend import recommend_for_user
-        recommend_for_user(filtered, _tiny_model(spark), catalog, user)
+        recommend_for_user(filtered, _tiny_model(spark), catalog, 99)
 
 
 def test_silhouette_singleton_cluster_scores_zero(spark):

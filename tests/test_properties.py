@@ -52,11 +52,11 @@ def test_recommendations_exclude_seen_and_agree_with_single_reader(spark, small)
     everyone = recommend.recommend_for_all_users(filtered, saved, 10, block_bytes=40_000)
     seen = filtered.select("user_id", "isbn").distinct()
     assert everyone.join(seen, ["user_id", "isbn"]).count() == 0
-    demo = ranking.demo_reader(filtered)
+    demo = ranking.demo_reader_id(filtered)
     catalog = RatingInputs(spark, small).catalog
     single = recommend.recommend_for_user(filtered, saved, catalog, demo, 10) \
         .select("user_id", "rank", "isbn", "prediction").distinct()
-    mine = everyone.join(F.broadcast(demo), "user_id")
+    mine = everyone.where(F.col("user_id") == demo)
     assert sorted(map(tuple, mine.select("rank", "isbn").collect())) == \
         sorted(map(tuple, single.select("rank", "isbn").collect()))
 
