@@ -154,6 +154,11 @@ def encode_ratings(filtered: DataFrame, user_index: DataFrame,
     return encoded
 
 
+def decode_ids(df: DataFrame, index: DataFrame, idx_col: str) -> DataFrame:
+    """Map dense indexes back to original ids (a join on the index table)."""
+    return df.join(index, idx_col, "left")
+
+
 def missing_index_report(encoded: DataFrame) -> DataFrame:
     """Count rows lacking a user or book index (0 and 0 when encoding is complete)."""
     return encoded.agg(

@@ -225,3 +225,60 @@ def test_silhouette_singleton_cluster_scores_zero(spark):
     expected = ((b0 - a0) / b0 + (b1 - a1) / b1 + 0.0) / 3
     assert silhouette(pts, ("x",)).first()[0] == pytest.approx(expected)
     assert not math.isnan(expected)
+
+
+def _write_latin1(folder, name, lines):
+    path = folder / name
+    path.write_bytes("\n".join(lines).encode("latin-1"))
+    return str(path)
+
+
+def test_read_delimited_drops_long_rows_and_pads_short_ones(spark, tmp_path):
+    from shelfwise.functions.text import clean_text, decimal_double, signed_long
+    from shelfwise.sources.files import read_delimited
+
+    path = _write_latin1(tmp_path, "ratings.csv", DIRTY_RATINGS[:8])
+    df = read_delimited(spark, path)
+    assert df.columns == ["User-ID", "ISBN", "Book-Rating"]
+    rows = df.collect()
+    assert len(rows) == 6
+    short = [r for r in rows if r["User-ID"] == "3"][0]
+    assert short["Book-Rating"] is None
+    typed = df.select(signed_long(clean_text("`User-ID`")).alias("u"), clean_text("ISBN").alias("i"),
+                      decimal_double(clean_text("`Book-Rating`")).alias("r")).dropna()
+    assert sorted(map(tuple, typed.collect())) == [(1, "0000000001", 8.0), (1, "000000002X", 0.0)]
+
+
+def test_read_delimited_comma_file_and_null_tokens(spark, tmp_path):
+    from shelfwise.sources.files import read_delimited
+
+    path = _write_latin1(tmp_path, "r.csv", ["a,b", "1,NA", "2,x"])
+    got = sorted(map(tuple, read_delimited(spark, path, null_tokens=("NA",)).collect()))
+    assert got == [("1", None), ("2", "x")]
+
+
+def test_named_columns_and_single_column_split(spark, tmp_path):
+    from shelfwise.sources.files import BOOK_FILE_COLUMNS, read_named_columns, split_single_column
+
+    kept = [DIRTY_BOOKS[0], DIRTY_BOOKS[1]]
+    path = _write_latin1(tmp_path, "books.csv", kept)
+    named = read_named_columns(spark, path, BOOK_FILE_COLUMNS)
+    assert named.count() == 2 and named.where("`Book-Title` = 'Café Stories'").count() == 1
+    one_col = spark.createDataFrame([('"1";"0000000001";"8"',), ('"3";"0000000003"',)], "line string")
+    split = split_single_column(one_col, "ratings").collect()
+    assert [tuple(r) for r in split] == [("1", "0000000001", "8"), ("3", "0000000003", None)]
+    with pytest.raises(ValueError):
+        split_single_column(one_col, "authors")
+    with pytest.raises(ValueError):
+        split_single_column(one_col, "books")
+    assert split_single_column(named, "books").columns == list(BOOK_FILE_COLUMNS)
+
+
+def test_decode_ids_round_trip(spark):
+    rows = spark.createDataFrame([(1, 9, "2024-01-01"), (2, 3, "2024-01-02")],
+                                 "event_id bigint, user_id bigint, loaded_at string") \
+        .withColumn("loaded_at", F.to_timestamp("loaded_at"))
+    index = prepare.first_appearance_index(rows, "user_id", "user_idx")
+    encoded = rows.join(index, "user_id").select("event_id", "user_idx")
+    back = prepare.decode_ids(encoded, index, "user_idx")
+    assert sorted((r["event_id"], r["user_id"]) for r in back.collect()) == [(1, 9), (2, 3)]
