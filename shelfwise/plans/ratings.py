@@ -123,11 +123,16 @@ SELECT isbn, CAST(row_number() OVER (ORDER BY f) - 1 AS BIGINT) AS item_idx FROM
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach both dense indexes, fail if any is missing, write the index tables."""
-    inputs = RatingInputs(spark, data_dir)
-    rows = inputs.filtered_with_load_time
+    # the filtered rows feed both indexes and the encoding: write them once
+    rows = _write_and_read(RatingInputs(spark, data_dir).filtered_with_load_time, "filtered_ratings")
     users = _write_and_read(prepare.first_appearance_index(rows, "user_id", "user_idx"), "user_index")
     books = _write_and_read(prepare.first_appearance_index(rows, "isbn", "item_idx"), "book_index")
-    return prepare.encode_ratings(inputs.filtered, users, books, strict=True)
+    encoded = prepare.encode_ratings(rows.select(*prepare.RATING_COLUMNS), users, books, strict=False)
+    encoded = _write_and_read(encoded, "encoded_ratings")
+    missing = prepare.missing_index_report(encoded).first()
+    if missing["missing_user_idx"] or missing["missing_item_idx"]:
+        raise ValueError(f"ratings without a dense index: {missing.asDict()}")
+    return encoded
 
 
 ENCODE_RATINGS_SQL = f"""WITH {FILTERED_LOADED_CTE},

@@ -282,3 +282,24 @@ def test_decode_ids_round_trip(spark):
     encoded = rows.join(index, "user_id").select("event_id", "user_idx")
     back = prepare.decode_ids(encoded, index, "user_idx")
     assert sorted((r["event_id"], r["user_id"]) for r in back.collect()) == [(1, 9), (2, 3)]
+
+
+def test_line_numbers_from_text_files_survive_block_splits(spark, tmp_path):
+    from shelfwise.sources.drops import lines_from_text_files
+
+    lines_a = [f"line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
+    lines_b = ["header", "", "x;y;z", "café"]
+    (tmp_path / "a.csv").write_bytes("\n".join(lines_a).encode("latin-1"))
+    (tmp_path / "b.csv").write_bytes("\n".join(lines_b).encode("latin-1"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many blocks per file
+    try:
+        text = spark.read.option("lineSep", "\n").text(str(tmp_path))
+        assert text.rdd.getNumPartitions() > 3
+        got = {(r["file_name"], r["line_no"]): bytes(r["raw"]).decode("latin-1")
+               for r in lines_from_text_files(text).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("a.csv", i + 1): t for i, t in enumerate(lines_a)}
+    want.update({("b.csv", i + 1): t for i, t in enumerate(lines_b)})
+    assert got == want
