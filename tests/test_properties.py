@@ -126,3 +126,16 @@ def test_approx_silhouette_close_to_exact(spark, small):
     exact = segments.silhouette(spark, small).first()[0]
     approx = segments.approx_silhouette(spark, small).first()
     assert abs(approx["silhouette"] - exact) <= 0.02 and approx["sample_size"] > 0
+
+
+def test_sampled_silhouette_within_tolerance(spark):
+    from shelfwise.operators import segment
+    from shelfwise.operators.silhouette import silhouette_scores
+
+    larger = os.path.join(data_root(), "sf0.1")
+    labelled = segments._labelled(spark, larger).persist()
+    n = labelled.count()
+    exact = silhouette_scores(labelled, segment.Z_FEATURES).first()
+    sampled = silhouette_scores(labelled, segment.Z_FEATURES, sample_fraction=2000 / n).first()
+    assert exact["sample_size"] == n and 0 < sampled["sample_size"] < n
+    assert abs(sampled["silhouette"] - exact["silhouette"]) <= 0.02
