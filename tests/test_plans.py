@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from paths import data_root
 from shelfwise.plans import drops, model, ranking, ratings
 
 

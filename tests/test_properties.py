@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from paths import data_root
 from shelfwise.operators import model as mf, ranking, recommend, sketches, split
 from shelfwise.operators.prepare import first_appearance_index
 from shelfwise.plans import model, ratings, segments, sketches as sketch_jobs

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from paths import data_root
 from shelfwise.operators import factorization as fz, kmeans, segment
 from shelfwise.plans import segments, training
 
