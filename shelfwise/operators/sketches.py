@@ -17,11 +17,17 @@ true count and at most ``n / (k + 1) + 1`` above it.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Executors need not have this package installed: ship this module's task
+# functions by value with each job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.02,
                             name: str = "approx_count") -> DataFrame:
