@@ -135,13 +135,19 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
 
     Edges are ``lo + i * ((hi - lo) / bins)``; bin i holds e_i <= v < e_(i+1)
     and the last bin also holds ``hi``.  A constant column spans lo - 0.5 to
-    hi + 0.5.  The range is a one-row aggregate read as two scalars; values
-    are then binned against the same edge expressions and counted with a
-    partial aggregate, so only ``bins`` rows per task reach the shuffle.
+    hi + 0.5.  The input is read once: it is reduced by a partial aggregate
+    to one row per distinct value with its count, written under the shared
+    work folder, and the range and the bins are computed from that table.
     """
+    from shelfwise.session import new_work_dir
+
     spark = values.sparkSession
     v = F.col(col).cast("double")
-    lo, hi = values.agg(F.min(v), F.max(v)).first()
+    path = new_work_dir(spark, "histogram_values")
+    (values.where(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+     .write.parquet(path))
+    distinct = spark.read.parquet(path)
+    lo, hi = distinct.agg(F.min("_v"), F.max("_v")).first()
     if lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, n bigint")
     lo, hi = (lo - 0.5, hi + 0.5) if lo == hi else (float(lo), float(hi))
@@ -150,12 +156,12 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     def edge(i):
         return F.lit(lo) + i.cast("double") * width
 
-    b0 = F.least(F.greatest(F.floor((v - F.lit(lo)) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = values.where(v.isNotNull()).select(v.alias("_v"), b0.alias("_b0"))
+    b0 = F.least(F.greatest(F.floor((F.col("_v") - F.lit(lo)) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
+    binned = distinct.withColumn("_b0", b0)
     b = (F.when(F.col("_v") < edge(F.col("_b0")), F.col("_b0") - 1)
          .when((F.col("_b0") < bins - 1) & (F.col("_v") >= edge(F.col("_b0") + 1)), F.col("_b0") + 1)
          .otherwise(F.col("_b0")))
-    counts = binned.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy(b.alias("bin")).agg(F.sum("_c").alias("n"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (all_bins.join(F.broadcast(counts), "bin", "left")
             .select("bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
