@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import clean_text, year_int
 
 RATING_COLUMNS = ("event_id", "user_id", "isbn", "rating")
-CATALOG_COLUMNS = ("isbn", "title", "author", "year", "publisher")
 
 
 def clean_ratings(book_ratings: DataFrame) -> DataFrame:

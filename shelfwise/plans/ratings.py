@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.functions.text import clean_text
 from shelfwise.operators import prepare, profiling
-from shelfwise.plans.sql import (CATALOG_CTE, CLEANED_CTE, EXPLICIT_CTE, FILTERED_CTE,
-                                 clean_sql, histogram_sql)
+from shelfwise.plans.sql import CATALOG_CTE, CLEANED_CTE, EXPLICIT_CTE, FILTERED_CTE, histogram_sql
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import Tables
 
@@ -334,12 +332,3 @@ SELECT (SELECT count(*) FROM book_ratings) AS n_rows,
        (SELECT count(DISTINCT event_id) FROM book_ratings) AS n_events,
        (SELECT count(*) FROM book_ratings) - (SELECT count(DISTINCT event_id) FROM book_ratings) AS copies,
        (SELECT count(*) FROM pairs) AS repeated_pairs"""
-
-
-def catalog_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books with their ISBN cleaned (other columns as stored)."""
-    books = Tables(spark, data_dir).books
-    return books.withColumn("isbn", clean_text("isbn"))
-
-
-CLEAN_ISBN_SQL = clean_sql("isbn")

@@ -22,7 +22,7 @@ DEFAULT_EPOCHS = 20
 DEFAULT_REG = 0.1
 
 
-def _split(spark: SparkSession, data_dir: str, persist: bool = True) -> tuple:
+def _split(spark: SparkSession, data_dir: str) -> tuple:
     t = Tables(spark, data_dir)
     filtered = prepare.sparsity_filter(prepare.explicit_ratings(prepare.clean_ratings(t.book_ratings))
                                        .select(*prepare.RATING_COLUMNS))

@@ -8,11 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RATING_TABLES = (
-    "book_ratings", "books", "readers", "book_file_lines", "rating_file_lines",
-    "reader_factors", "book_factors", "model_meta", "segment_centroids",
-)
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
