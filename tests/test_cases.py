@@ -303,3 +303,19 @@ def test_line_numbers_from_text_files_survive_block_splits(spark, tmp_path):
     want = {("a.csv", i + 1): t for i, t in enumerate(lines_a)}
     want.update({("b.csv", i + 1): t for i, t in enumerate(lines_b)})
     assert got == want
+
+
+def test_holdout_exact_for_a_reader_with_a_third_of_all_rows(spark):
+    # one made-up bulk account rates 30000 times; 6000 other readers rate 10 times each
+    hot = spark.range(30000).select((F.col("id") + 1).alias("event_id"), F.lit(7).cast("bigint").alias("user_id"))
+    rest = spark.range(60000).select((F.col("id") + 100000).alias("event_id"),
+                                     (F.col("id") % 6000 + 1000).alias("user_id"))
+    rows = hot.unionByName(rest).withColumn("isbn", F.col("event_id").cast("string")) \
+        .withColumn("rating", F.lit(5.0)).repartition(8)
+    sides = split.user_holdout_split(rows)
+    per_user = sides.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
+                                            F.count_if(F.col("side") == "test").alias("t"))
+    got = {r["user_id"]: (r["n"], r["t"]) for r in per_user.where("user_id = 7 OR user_id = 1000").collect()}
+    assert got == {7: (30000, 6000), 1000: (10, 2)}
+    wrong = per_user.where(F.col("t") != F.greatest(F.lit(1), F.floor(F.col("n") * 0.2))).count()
+    assert wrong == 0
