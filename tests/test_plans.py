@@ -44,3 +44,9 @@ def test_per_user_ranking_limits_before_the_shuffle(spark, tiny):
     df = model.user_precision_recall(spark, tiny)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_holdout_numbering_is_partitioned_by_reader_and_bucket(spark, tiny):
+    text = plan_text(ranking.user_holdout_split(spark, tiny))
+    windows = [line for line in text.split("\n") if "Window [row_number()" in line]
+    assert windows and all("_b#" in line.split("windowspecdefinition(")[1].split(",")[1] for line in windows)
