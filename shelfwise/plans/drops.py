@@ -32,7 +32,7 @@ parsed AS (
   FROM (SELECT *, {clean_sql('f[1]')} AS u, {clean_sql('f[2]')} AS i, {clean_sql('f[3]')} AS r
         FROM (SELECT *, {_QUOTE_AWARE} AS f FROM lines WHERE line_no <> 1 AND NOT blank))
 ),
-verdict AS (
+outcome AS (
   SELECT *, CASE WHEN n_fields > 3 THEN 'too_many_fields'
                  WHEN user_id IS NULL THEN 'missing_user'
                  WHEN isbn IS NULL THEN 'missing_isbn'
@@ -56,7 +56,7 @@ def read_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_RATING_DROPS_SQL = f"""WITH {RATING_LINES_CTE}
-SELECT file_name, CAST(line_no AS INTEGER) AS line_no, user_id, isbn, rating FROM verdict WHERE reason IS NULL"""
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, user_id, isbn, rating FROM outcome WHERE reason IS NULL"""
 
 
 def rating_drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def rating_drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATING_DROP_REJECTS_SQL = f"""WITH {RATING_LINES_CTE}
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, CAST(n_fields AS INTEGER) AS n_fields, reason
-FROM verdict WHERE reason IS NOT NULL"""
+FROM outcome WHERE reason IS NOT NULL"""
 
 
 def rating_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ SELECT l.file_name,
        count(*) FILTER (WHERE NOT l.blank AND v.reason IS NULL) AS accepted,
        count(*) FILTER (WHERE NOT l.blank AND v.reason IS NOT NULL) AS rejected,
        count(*) FILTER (WHERE l.blank) AS blank_lines
-FROM lines l LEFT JOIN verdict v ON v.file_name = l.file_name AND v.line_no = l.line_no
+FROM lines l LEFT JOIN outcome v ON v.file_name = l.file_name AND v.line_no = l.line_no
 WHERE l.line_no <> 1
 GROUP BY l.file_name"""
 

@@ -48,7 +48,7 @@ def _field(fields, i: int):
 # ---------------------------------------------------------------- ratings
 
 def parse_rating_lines(file_lines: DataFrame) -> DataFrame:
-    """Every data line of rating drops with its parsed fields and verdict.
+    """Every data line of rating drops with its parsed fields and outcome.
 
     Columns: file_name, line_no, n_fields, user_id, isbn, rating, reason
     (null when the line is accepted).  Header lines (line 1) and blank lines
