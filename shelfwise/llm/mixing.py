@@ -87,7 +87,7 @@ def slot_schedule(plan: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("source_no").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select("source_no", "span", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     rank = F.row_number().over(Window.partitionBy("source_no", "span").orderBy("slot")) - 1
-    return (slots.withColumn("in_span", rank).join(spans, ["source_no", "span"])
+    return (slots.withColumn("in_span", rank).join(spans.hint("merge"), ["source_no", "span"])
             .withColumn("rank", F.col("before") + F.col("in_span"))
             .select("source_no", "slot", "rank", (F.col("rank") % F.col("blocks")).alias("block")))
 
@@ -126,7 +126,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
                  "sequence(((offset + 1) * blocks - 1) div source_size, ((offset + size) * blocks - 1) div source_size)")))
              .withColumn("words", F.expr(
                  "least(offset + size, (block + 1) * source_size div blocks) - greatest(offset, block * source_size div blocks)")))
-    taken = (parts.join(uses, ["source_no", "block"])
+    # runs of blocks compress so well that their table can look small enough to broadcast
+    taken = (parts.join(uses.hint("merge"), ["source_no", "block"])
              .select("id", "size", "source_size", "target", "source_no", "offset", (F.col("words") * F.col("uses")).alias("taken")))
     untouched = placed.select("id", "size", "source_size", "target", "source_no", "offset", F.lit(0).cast("long").alias("taken"))
     return (taken.unionByName(untouched).groupBy("id", "size", "source_size", "target", "source_no", "offset")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import mixing, multiset_hash, token_counts, token_files
+from shelfwise.llm import mixing, multiset_hash, ngram_join, token_counts, token_files
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -36,3 +36,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix of all sources to their target weights takes."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents linked by 85 % similarity of their 4-word sequences."""
+    return ngram_join.jaccard_components(read_table(spark, data_dir, "documents"), words=4, percent=85)
