@@ -30,8 +30,8 @@ _CODES = mix(_LOWER + np.uint64(1))
 _POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
-def word_hashes(text: bytes, separators: np.ndarray = SPACES) -> np.ndarray:
-    """One 64-bit hash per word, A-Z taken as lower case.
+def word_hashes(text: bytes, separators: np.ndarray = SPACES, most: int | None = None) -> np.ndarray:
+    """One 64-bit hash per word, or per first ``most`` bytes of it; A-Z taken as lower case.
 
     A running polynomial over the bytes gives every word's hash as a
     difference; it restarts at word bounds so that its tables stay small.
@@ -39,6 +39,8 @@ def word_hashes(text: bytes, separators: np.ndarray = SPACES) -> np.ndarray:
     data = np.frombuffer(text, np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate(([True], separators[data], [True]))))
     starts, ends = edges[::2], edges[1::2]
+    if most:
+        ends = np.minimum(ends, starts + most)
     hashes, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         stop = int(np.searchsorted(ends, starts[at] + WINDOW, "right"))
