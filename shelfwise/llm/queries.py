@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, multiset_hash, ngram_join, token_counts, token_files
+from shelfwise.llm import cap_filters, mixing, multiset_hash, ngram_join, token_counts, token_files, toxicity
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -41,3 +42,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents linked by 85 % similarity of their 4-word sequences."""
     return ngram_join.jaccard_components(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def fold(folds: int) -> F.Column:
+    """A document's fold: the crc32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents by a model that has not seen the labels of fold 0."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text", (fold(5) == 0).alias("held_out"))
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").filter(fold(5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "rejected")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of at least 0.93."""
+    return cap_filters.near_duplicates(read_table(spark, data_dir, "embeddings"))
