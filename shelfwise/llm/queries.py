@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cap_filters, mixing, multiset_hash, ngram_join, token_counts, token_files, toxicity
+from shelfwise.llm import cap_filters, language_model, mixing, multiset_hash, ngram_join, segmentation, token_counts, token_files, toxicity
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -60,3 +60,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label linked by a cosine of at least 0.93."""
     return cap_filters.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learnt without those of fold 2."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(7) == 2
+    scores = language_model.score_documents(docs, "crc32(cast(doc_id AS string)) % 7 != 2")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of every document into pieces, and its round trip."""
+    return segmentation.segment_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
