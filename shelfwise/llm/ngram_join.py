@@ -17,7 +17,7 @@ document; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,17 @@ FRAGMENT_COLUMNS = 8192
 GRAMS = "fragment int, ids array<bigint>, sizes array<int>, grams binary"
 
 
-def gram_fragments(docs: DataFrame, words: int, fragments: int) -> DataFrame:
+def fragment_count(texts: DataFrame) -> int:
+    """Enough fragments to keep each one's size however large the corpus is."""
+    return max(LEAST_FRAGMENTS, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FRAGMENT_BYTES)
+
+
+def gram_keys(hashes: np.ndarray, fragments: int) -> np.ndarray:
+    """Fragment and 32 further bits of each hash: what stands for an n-gram from here on."""
+    return (((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(fragments)) << np.uint64(32) | hashes >> np.uint64(32)).astype(np.int64)
+
+
+def gram_fragments(docs: DataFrame, hashes_of: Callable[[bytes], np.ndarray], fragments: int) -> DataFrame:
     """Distinct n-grams of all documents, packed by fragment.
 
     A row holds the n-grams of many documents that fall into one fragment: the
@@ -50,10 +60,10 @@ def gram_fragments(docs: DataFrame, words: int, fragments: int) -> DataFrame:
     def pack(ids: list[int], sets: list[np.ndarray], turn: int) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets], np.int32)
         rows = [(turn % fragments, ids, sizes, None)]
-        hashes = np.concatenate(sets)
-        fragment = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(fragments)).astype(np.uint16 if fragments < 65536 else np.uint32)
+        keys = gram_keys(np.concatenate(sets), fragments)
+        fragment = (keys >> 32).astype(np.uint16 if fragments < 65536 else np.uint32)
         order = np.argsort(fragment, kind="stable")
-        owner, grams = np.repeat(np.arange(len(ids)), sizes)[order], (hashes[order] >> np.uint64(32)).astype(np.uint32)
+        owner, grams = np.repeat(np.arange(len(ids)), sizes)[order], keys[order].astype(np.uint32)
         bounds = np.searchsorted(fragment[order], np.arange(fragments + 1))
         known = np.array(ids)
         for k, (low, high) in enumerate(zip(bounds, bounds[1:])):
@@ -68,7 +78,7 @@ def gram_fragments(docs: DataFrame, words: int, fragments: int) -> DataFrame:
         ids, sets, held, turn = [], [], 0, 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.unique(sequence_hashes(word_hashes((text.as_py() or "").encode()), words))
+                found = np.unique(hashes_of((text.as_py() or "").encode()))
                 ids.append(key)
                 sets.append(found)
                 held += len(found)
@@ -162,10 +172,8 @@ def jaccard_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     spark = docs.sparkSession
     folder = new_work_dir(spark, "ngram-join")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fragments = max(LEAST_FRAGMENTS, length // FRAGMENT_BYTES)
-
-    shared = shared_grams(gram_fragments(texts, words, fragments), fragments)
+    fragments = fragment_count(texts)
+    shared = shared_grams(gram_fragments(texts, lambda text: sequence_hashes(word_hashes(text), words), fragments), fragments)
     least = F.expr(f"({percent}L * size + 99) div 100")
     (shared.groupBy("id").agg(F.max("size").alias("size"), F.flatten(F.collect_list("grams")).alias("grams"))
      .withColumn("grams", F.when(F.size("grams") >= F.greatest(F.lit(1), least), F.array_sort(F.array_distinct("grams"))))

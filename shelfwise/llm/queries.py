@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cap_filters, language_model, mixing, multiset_hash, ngram_join, segmentation, token_counts, token_files, toxicity
+from shelfwise.llm import cap_filters, language_model, mixing, multiset_hash, ngram_join, repeats, segmentation, token_counts, token_files, toxicity
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -73,3 +73,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best segmentations of every document into pieces, and its round trip."""
     return segmentation.segment_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur again."""
+    kept = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))

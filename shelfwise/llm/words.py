@@ -67,3 +67,16 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for k in range(1, length):
         found = found * np.uint64(_BASE) + words[k:len(words) - length + 1 + k]
     return mix(found + np.uint64(length))
+
+
+def byte_gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` bytes, upper and lower case apart."""
+    count = len(data) - length + 1
+    hashes = np.empty(max(0, count), np.uint64)
+    for low in range(0, count, WINDOW - length):
+        part = data[low:low + WINDOW - 1].astype(np.uint64) + np.uint64(1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _POWERS[:len(part)], out=sums[1:])
+        found = (sums[length:] - sums[:-length]) * _INVERSES[:len(sums) - length]
+        hashes[low:low + len(found)] = found
+    return mix(hashes)
