@@ -1,3 +1,67 @@
-"""Cleaning and mixing a document corpus, stage by stage."""
+"""From raw documents to a mixed, tokenized training corpus, stage by stage.
 
-STAGES = []
+Every stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
+written as Parquet and read again as the next stage's documents.  All but the last
+keep the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.llm import mixing, ngram_join, repeats, segmentation, toxicity
+from shelfwise.llm.queries import tokenizer_file
+from shelfwise.session import new_work_dir
+from shelfwise.sources.tables import read_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the toxicity model does not reject."""
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).filter("NOT rejected").select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document, the one with the lowest id, of each group of near copies."""
+    found = ngram_join.jaccard_components(docs)
+    others = found.filter("doc_id != component_id").select("doc_id")
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Texts without passages that recur; a document made up of such passages goes."""
+    kept = repeats.without_repeats(docs).select("doc_id", "n_spans", F.when(F.col("n_spans") > 0, F.col("kept")).alias("kept"))
+    # a cut may leave part of a character
+    text = F.when(F.col("n_spans") > 0, F.expr("make_valid_utf8(cast(kept AS string))")).otherwise(F.col("text"))
+    return (docs.join(kept.hint("merge"), "doc_id").filter("n_spans = 0 OR length(kept) > 0")
+            .withColumn("text", text).withColumn("n_chars", F.when(F.col("n_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+            .select(*docs.columns))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents repeated or left out so that sources have their target weights."""
+    return mixing.mixed_documents(docs)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Piece ids of every document, with the scores of its best segmentations."""
+    return segmentation.segment_texts(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("repeated passages", drop_repeated_passages),
+    ("source mix", mix_to_weights),
+    ("pieces", tokenize),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents of ``data_dir``; returns the last one's output."""
+    folder, docs = new_work_dir(spark, "corpus"), read_table(spark, data_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs

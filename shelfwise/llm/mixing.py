@@ -133,3 +133,16 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     return (taken.unionByName(untouched).groupBy("id", "size", "source_size", "target", "source_no", "offset")
             .agg(F.sum("taken").alias("taken"), F.count("*").alias("n"))
             .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken"))
+
+
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
+    """The documents of the mix, whole and repeated as often as it takes them.
+
+    A document of which a part is taken comes once more with that part as its
+    probability, drawn from its id, so that every source keeps its share.
+    """
+    mixed = mix_sources(docs, id_column=id_column, text_column=text_column, **settings).filter("taken > 0")
+    draw = F.pmod(F.xxhash64(F.col(id_column), F.lit("part")), F.lit(1 << 20)) / F.lit(1 << 20)
+    times = mixed.select(F.col(id_column).alias("mixed_id"), F.floor(F.col("taken") / F.col("size") + draw).cast("int").alias("mixed_times"))
+    return (docs.join(times.filter("mixed_times > 0").hint("merge"), F.col(id_column) == F.col("mixed_id"))
+            .withColumn("mixed_times", F.explode(F.sequence(F.lit(1), "mixed_times"))).select(*docs.columns))

@@ -24,8 +24,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -39,7 +41,7 @@ UNIGRAM, BYTE, NORMAL, USER_DEFINED = 1, 6, 1, 4
 
 
 class Segmenter(dict):
-    """Per word: best score, loss of the second best, number of pieces, and whether it decodes to itself."""
+    """Per word: best score, loss of the second best, ids as 32-bit integers, and whether they decode to it."""
 
     def __init__(self, model_path: str):
         super().__init__()
@@ -96,7 +98,7 @@ class Segmenter(dict):
                 heapq.heappush(heap, (-(total + ahead[start]), entry, start, total, (own, pieces)))
         return found
 
-    def __missing__(self, word: str) -> tuple[float, float, int, bool]:
+    def __missing__(self, word: str) -> tuple[float, float, bytes, bool]:
         edges = self.edges(MARK + word.replace(" ", MARK))
         ahead, last = [0.0], [None]
         for here in edges[1:]:
@@ -119,7 +121,7 @@ class Segmenter(dict):
                     behind[start] = score
                 if edge is not own and ahead[start] + score > second:
                     second = ahead[start] + score
-        self[word] = known = (ahead[-1], ahead[-1] - second, len(ids), self.decode(ids) == word)
+        self[word] = known = (ahead[-1], ahead[-1] - second, array("i", ids).tobytes(), self.decode(ids) == word)
         return known
 
     def encode(self, text: str) -> list[int]:
@@ -131,13 +133,13 @@ class Segmenter(dict):
         data = b"".join(self.values.get(k) or self.names[k].replace(MARK, " ").encode() for k in ids)
         return data.decode(errors="replace")[1:]
 
-    def summary(self, text: str, count: int) -> tuple[int, list[float], bool]:
-        """Pieces of the best segmentation, scores of the ``count`` best, and whether decoding gives the text."""
+    def summary(self, text: str, count: int) -> tuple[bytes, list[float], bool]:
+        """Ids of the best segmentation, scores of the ``count`` best, and whether decoding gives the text."""
         if len(self) > CACHE_ENTRIES:
             self.clear()
         words = split_words(text)
         if not words:
-            return 0, [0.0], True
+            return b"", [0.0], True
         scores, losses, pieces, same = zip(*map(self.__getitem__, words))
         best = sum(scores)
         least = [0.0]
@@ -145,20 +147,24 @@ class Segmenter(dict):
             if losses[k] < math.inf:
                 own = self.best(MARK + words[k].replace(" ", MARK), count)
                 least = heapq.nsmallest(count, [a + own[0][0] - score for a in least for score, _ in own])
-        return sum(pieces), [best - loss for loss in least], all(same)
+        return b"".join(pieces), [best - loss for loss in least], all(same)
 
 
-def segment_texts(docs: DataFrame, model_path: str, count: int = BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_pieces, scores, round_trip): the ``count`` best segmentations of every text."""
+def segment_texts(docs: DataFrame, model_path: str, count: int = BEST, with_ids: bool = True, id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
+    """(id, n_pieces, scores, round_trip, ids): the ``count`` best segmentations of every text, and the ids of the best."""
     # a broadcast value lives as long as its worker, so tasks share its cache
     shared = docs.sparkSession.sparkContext.broadcast(Segmenter(model_path))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.summary(text.as_py() or "", count) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0)] + [pa.array([row[k] for row in found], kind) for k, kind in enumerate(
-                (pa.int64(), pa.list_(pa.float64()), pa.bool_()))], [id_column, "n_pieces", "scores", "round_trip"])
+            ids, scores, same = zip(*[shared.value.summary(text.as_py() or "", count) for text in batch.column(1)]) if batch.num_rows else ((),) * 3
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+            columns = [batch.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(scores, pa.list_(pa.float64())), pa.array(same, pa.bool_())]
+            if with_ids:
+                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+            yield pa.record_batch(columns, [id_column, "n_pieces", "scores", "round_trip", "ids"][:len(columns)])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(
-        segment, f"`{id_column}` {kind}, n_pieces long, scores array<double>, round_trip boolean")
+        segment, f"`{id_column}` {kind}, n_pieces long, scores array<double>, round_trip boolean" + ", ids array<int>" * with_ids)

@@ -44,6 +44,7 @@ def test_rows(spark, segmenter):
     docs = spark.createDataFrame([(i // 2, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(3)
     found = segmentation.segment_texts(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").collect()
     assert len(found) == len(texts) and all(row.round_trip and row.scores == sorted(row.scores, reverse=True) for row in found)
-    assert sorted(row.n_pieces for row in found) == sorted(len(segmenter.encode(t or "")) for t in texts)
+    assert sorted(row.ids for row in found) == sorted(segmenter.encode(t or "") for t in texts)
+    assert all(row.n_pieces == len(row.ids) for row in found)
     assert all(segmenter.decode(segmenter.encode(t)) == t for t in texts if t)
     assert segmentation.segment_texts(docs.limit(0), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").count() == 0
