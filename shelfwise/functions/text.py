@@ -75,9 +75,9 @@ def is_blank(c) -> Column:
     return strip_space(c) == ""
 
 
-def quote_aware_fields(c) -> Column:
-    """Split on ';' outside double quotes; quotes are kept in the fields."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), _col(c)), F.lit(QUOTE_AWARE_FIELD), 1)
+def quote_aware_fields(c, sep: str = ";") -> Column:
+    """Split on ``sep`` (';' or ',') outside double quotes; quotes are kept in the fields."""
+    return F.regexp_extract_all(F.concat(F.lit(sep), _col(c)), F.lit(QUOTE_AWARE_FIELD.replace(";", sep)), 1)
 
 
 def naive_fields(c) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import clean_text, year_int
+from shelfwise.functions.text import clean_text, strip_space, year_int
 
 RATING_COLUMNS = ("event_id", "user_id", "isbn", "rating")
 
@@ -56,13 +56,23 @@ def sparsity_filter(explicit: DataFrame, min_user_ratings: int = 10,
 
     Both counts are taken on the same input before either filter, so a kept
     reader may end below the threshold.  The counts are partial aggregates
-    (map-side combined), and the two semi joins keep the large side on the
-    left so adaptive execution can split a partition of a very active reader.
+    (map-side combined).  The two lists of kept ids are written first: adaptive
+    execution splits the partition of a very active reader or a best-seller only in
+    joins of stored tables, not above an aggregate.
     """
+    from shelfwise.session import new_work_dir
+
+    def stored(ids: DataFrame) -> DataFrame:
+        path = new_work_dir(explicit.sparkSession, "kept_ids")
+        ids.write.parquet(path)
+        return explicit.sparkSession.read.parquet(path)
+
     active_users = (explicit.groupBy(user_col).count()
                     .where(F.col("count") >= min_user_ratings).select(user_col))
+    active_users = stored(active_users)
     active_items = (explicit.groupBy(item_col).count()
                     .where(F.col("count") >= min_item_ratings).select(item_col))
+    active_items = stored(active_items)
     return (explicit
             .join(active_users, user_col, "left_semi")
             .join(active_items, item_col, "left_semi")
@@ -164,3 +174,17 @@ def missing_index_report(encoded: DataFrame) -> DataFrame:
         F.count_if(F.col("user_idx").isNull()).alias("missing_user_idx"),
         F.count_if(F.col("item_idx").isNull()).alias("missing_item_idx"),
     )
+
+
+def location_parts(readers: DataFrame) -> DataFrame:
+    """user_id, city, region, country: the first three parts of a location in lower case.
+
+    Parts that are missing, empty or 'n/a' are null.
+    """
+    parts = F.split(F.lower("location"), ",")
+
+    def part(number: int, name: str):
+        text = strip_space(F.get(parts, F.lit(number)))
+        return F.when(~text.isin("", "n/a"), text).alias(name)
+
+    return readers.select("user_id", part(0, "city"), part(1, "region"), part(2, "country"))

@@ -2,32 +2,15 @@
 
 * distinct readers per book: HyperLogLog++ (``approx_count_distinct``);
 * rating quantiles: Greenwald-Khanna style ``percentile_approx``;
-* heavy hitters (books rated by more than a share of all ratings): a
-  mergeable Misra-Gries summary (Agarwal et al., 2012).
-
-Misra-Gries with ``k`` counters never overestimates a count and
-underestimates it by at most ``(n - S) / (k + 1)``, where ``S`` is the sum
-of the surviving counters.  Each task folds its rows, one Arrow batch at a
-time, into at most ``k`` counters; the task summaries are added per book by
-a partial aggregate and pruned back to ``k`` counters once.  Adding the
-bound to each surviving counter gives an estimate that is never below the
-true count and at most ``n / (k + 1) + 1`` above it.
+* heavy hitters (books rated by more than a share of all ratings):
+  ``approx_top_k``, a frequent-items sketch.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Executors need not have this package installed: ship this module's task
-# functions by value with each job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.02,
                             name: str = "approx_count") -> DataFrame:
@@ -43,45 +26,15 @@ def approx_quantiles(df: DataFrame, col: str, probs: tuple = (0.1, 0.25, 0.5, 0.
         F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "value")
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    delta = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - delta
-    return counts[counts > 0]
-
-
-def _summarize(key: str, k: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf[key].value_counts()
-            summary = _prune(summary.add(batch, fill_value=0).astype("int64"), k)
-        if len(summary):
-            yield pd.DataFrame({key: summary.index.astype(object), "c": summary.to_numpy(dtype="int64")})
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, error_share: float = 0.0005) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, tracked: int = 16_000) -> DataFrame:
     """Keys occurring in more than ``share`` of the rows, with an upper-bound count.
 
-    ``est_count`` lies between the true count and the true count plus
-    ``error_share * n`` (plus one for rounding).  Every key above the share
-    is returned; no key at or below ``share - error_share`` of the rows is.
+    One aggregate keeps at most ``tracked`` counters.  ``est_count`` is never
+    below the true count and exceeds it by well under a thousandth of the rows.
     """
-    k = max(1, math.ceil(1.0 / error_share))
-    keys = df.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull())
-    n = keys.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{key} string, est_count bigint")
-    summaries = keys.mapInPandas(_summarize(key, k), f"{key} string, c bigint")
-    merged = summaries.groupBy(key).agg(F.sum("c").alias("c")).persist()
-    kth = merged.orderBy(F.desc("c")).limit(k + 1).agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("v")).first()
-    delta = int(kth["v"]) if kth["m"] > k else 0
-    pruned = merged.select(key, (F.col("c") - F.lit(delta)).alias("c")).where(F.col("c") > 0)
-    survivors = pruned.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    bound = math.ceil((n - int(survivors)) / (k + 1))
-    return (pruned.select(key, (F.col("c") + F.lit(bound)).cast("bigint").alias("est_count"))
-            .where(F.col("est_count") > F.lit(share * n)))
+    most = int(1.2 / share) + 1  # no more keys than this can come near the share
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("top"))
+            .where(F.col("top.count") > F.lit(share) * F.col("n"))
+            .select(F.col("top.item").alias(key), F.col("top.count").alias("est_count")))

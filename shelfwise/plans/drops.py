@@ -76,12 +76,11 @@ def rating_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATING_DROP_AUDIT_SQL = f"""WITH {RATING_LINES_CTE}
 SELECT l.file_name,
-       count(*) FILTER (WHERE NOT l.blank) AS data_lines,
-       count(*) FILTER (WHERE NOT l.blank AND v.reason IS NULL) AS accepted,
-       count(*) FILTER (WHERE NOT l.blank AND v.reason IS NOT NULL) AS rejected,
-       count(*) FILTER (WHERE l.blank) AS blank_lines
+       count(*) FILTER (WHERE l.line_no <> 1 AND NOT l.blank) AS data_lines,
+       count(*) FILTER (WHERE l.line_no <> 1 AND NOT l.blank AND v.reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE l.line_no <> 1 AND NOT l.blank AND v.reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE l.line_no <> 1 AND l.blank) AS blank_lines
 FROM lines l LEFT JOIN outcome v ON v.file_name = l.file_name AND v.line_no = l.line_no
-WHERE l.line_no <> 1
 GROUP BY l.file_name"""
 
 
@@ -119,10 +118,10 @@ def book_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOOK_LINE_AUDIT_SQL = f"""WITH {BOOK_LINES_CTE}
-SELECT file_name, count(*) AS total,
-       count(*) FILTER (WHERE len(string_split(text, ';')) = 8) AS valid,
-       count(*) FILTER (WHERE len(string_split(text, ';')) <> 8) AS rejected
-FROM lines WHERE NOT blank GROUP BY file_name"""
+SELECT file_name, count(*) FILTER (WHERE NOT blank) AS total,
+       count(*) FILTER (WHERE NOT blank AND len(string_split(text, ';')) = 8) AS valid,
+       count(*) FILTER (WHERE NOT blank AND len(string_split(text, ';')) <> 8) AS rejected
+FROM lines GROUP BY file_name"""
 
 
 def read_book_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfwise.operators import ranking, split
 from shelfwise.plans.ratings import RatingInputs
 from shelfwise.plans.sql import CLEANED_CTE, DEMO_CTE, FILTERED_CATALOG_CTE, FILTERED_CTE, clean_sql
 from shelfwise.session import new_work_dir
-from shelfwise.sources.files import read_csv, write_csv
+from shelfwise.sources.files import write_result
 from shelfwise.sources.tables import Tables
 
 
@@ -34,17 +34,12 @@ SELECT isbn, count(*) AS rating_count, avg(rating) AS avg_rating,
        avg(rating) * ln(1 + count(*)) AS popularity_score
 FROM filtered GROUP BY isbn HAVING count(*) >= 20"""
 
-POPULAR_BOOKS_SCHEMA = ("rank int, isbn string, rating_count bigint, avg_rating double, "
-                        "popularity_score double, title string, author string, year int")
-
-
 def popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most popular books with metadata, written as a CSV file."""
     inputs = RatingInputs(spark, data_dir)
     top = ranking.popular_books(ranking.popularity_scores(inputs.filtered), inputs.catalog, 20)
     path = new_work_dir(spark, "popular_books")
-    write_csv(top, path)
-    return read_csv(spark, path, POPULAR_BOOKS_SCHEMA)
+    return write_result(top, path)
 
 
 POPULAR_BOOKS_SQL = f"""WITH {FILTERED_CATALOG_CTE},

@@ -8,6 +8,7 @@ for an embedded engine over the same tables; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import prepare, profiling
 from shelfwise.plans.sql import CATALOG_CTE, CLEANED_CTE, EXPLICIT_CTE, FILTERED_CTE, histogram_sql
@@ -119,8 +120,8 @@ firsts AS (SELECT isbn, min((loaded_at, event_id)) AS f FROM filtered_l GROUP BY
 SELECT isbn, CAST(row_number() OVER (ORDER BY f) - 1 AS BIGINT) AS item_idx FROM firsts"""
 
 
-def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach both dense indexes, fail if any is missing, write the index tables."""
+def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The encoded ratings and the two index tables, all written."""
     # the filtered rows feed both indexes and the encoding: write them once
     rows = _write_and_read(RatingInputs(spark, data_dir).filtered_with_load_time, "filtered_ratings")
     users = _write_and_read(prepare.first_appearance_index(rows, "user_id", "user_idx"), "user_index")
@@ -130,7 +131,12 @@ def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = prepare.missing_index_report(encoded).first()
     if missing["missing_user_idx"] or missing["missing_item_idx"]:
         raise ValueError(f"ratings without a dense index: {missing.asDict()}")
-    return encoded
+    return encoded, users, books
+
+
+def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach both dense indexes, fail if any is missing, write the index tables."""
+    return _encoded(spark, data_dir)[0]
 
 
 ENCODE_RATINGS_SQL = f"""WITH {FILTERED_LOADED_CTE},
@@ -143,8 +149,37 @@ SELECT r.event_id, r.user_id, r.isbn, r.rating,
 FROM filtered_l r JOIN ui USING (user_id) JOIN bi USING (isbn)"""
 
 
+def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the indexes of the encoded ratings back into readers and books."""
+    encoded, users, books = _encoded(spark, data_dir)
+    decoded = encoded.select("event_id", "user_idx", "item_idx")
+    for index, idx, key in ((users, "user_idx", "user_id"), (books, "item_idx", "isbn")):
+        decoded = prepare.decode_ids(decoded, index, idx).withColumn(
+            key, F.coalesce(key, F.raise_error(F.lit(f"{idx} without a {key}")).cast(index.schema[key].dataType)))
+    return decoded.select("event_id", "user_idx", "item_idx", "user_id", "isbn")
+
+
+DECODE_IDS_SQL = f"SELECT event_id, user_idx, item_idx, user_id, isbn FROM ({ENCODE_RATINGS_SQL})"
+
+
 # ---------------------------------------------------------------- profiles
 
+def reader_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers, regions and cities per country; every reader's parts are written too."""
+    parts = _write_and_read(prepare.location_parts(Tables(spark, data_dir).readers), "reader_locations")
+    return parts.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_readers"), F.count_distinct("region").alias("n_regions"),
+        F.count_distinct("city").alias("n_cities"))
+
+
+READER_LOCATION_PROFILE_SQL = r"""WITH parts AS (
+  SELECT list_transform(string_split(lower(location), ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p FROM readers),
+named AS (SELECT CASE WHEN p[1] NOT IN ('', 'n/a') THEN p[1] END AS city, CASE WHEN p[2] NOT IN ('', 'n/a') THEN p[2] END AS region,
+                 CASE WHEN p[3] NOT IN ('', 'n/a') THEN p[3] END AS country FROM parts)
+SELECT country, count(*) AS n_readers, count(DISTINCT region) AS n_regions, count(DISTINCT city) AS n_cities
+FROM named GROUP BY country"""
+
+
 def feedback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned ratings, implicit (0) and explicit (> 0)."""
     return profiling.feedback_counts(RatingInputs(spark, data_dir).cleaned)
@@ -242,9 +277,10 @@ DESCRIBE_RATINGS_SQL = f"WITH {FILTERED_CTE} " + _describe_sql("SELECT rating AS
 
 def reader_age_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe reader ages given as text ('34', '34.0'); other texts are missing."""
-    from shelfwise.functions.text import strip_space, year_int
+    from shelfwise.functions.text import strip_space
     readers = Tables(spark, data_dir).readers
-    ages = readers.select(year_int(strip_space("age")).alias("age"))
+    digits = F.regexp_extract(strip_space("age"), r"^([0-9]+)(\.0)?$", 1)
+    ages = readers.select(F.when(digits != "", digits.cast("double")).alias("age"))
     return profiling.describe_column(ages, "age")
 
 

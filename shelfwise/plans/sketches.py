@@ -24,5 +24,5 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books with more than 1% of explicit ratings, from a Misra-Gries summary."""
-    return sketches.heavy_hitters(RatingInputs(spark, data_dir).explicit, "isbn", 0.01, 0.0005)
+    """Books with more than 1% of explicit ratings, from a frequent-items sketch."""
+    return sketches.heavy_hitters(RatingInputs(spark, data_dir).explicit, "isbn", 0.01)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import (evaluate, factorization as fz, model as mf, prepare, profiling,
                                  ranking, recommend, split)
 from shelfwise.session import new_work_dir
-from shelfwise.sources.files import read_csv, write_csv
+from shelfwise.sources.files import write_result
 from shelfwise.sources.tables import Tables
 
 DEFAULT_RANK = 100
@@ -72,7 +72,9 @@ def recommendation_run(spark: SparkSession, data_dir: str, rank: int = DEFAULT_R
     t = Tables(spark, data_dir)
     out = new_work_dir(spark, "recommendation_run")
 
-    cleaned = prepare.clean_ratings(t.book_ratings)
+    # cleaned once; everything below reads the stored table
+    prepare.clean_ratings(t.book_ratings).write.parquet(f"{out}/cleaned")
+    cleaned = spark.read.parquet(f"{out}/cleaned")
     explicit = prepare.explicit_ratings(cleaned).select(*prepare.RATING_COLUMNS)
     prepare.sparsity_filter(explicit).write.parquet(f"{out}/filtered")
     filtered = spark.read.parquet(f"{out}/filtered")
@@ -91,7 +93,7 @@ def recommendation_run(spark: SparkSession, data_dir: str, rank: int = DEFAULT_R
 
     scores = stats.where(F.col("rating_count") >= 20).withColumn(
         "popularity_score", F.col("avg_rating") * F.log1p("rating_count"))
-    write_csv(ranking.popular_books(scores, catalog, 20), f"{out}/popular_books")
+    write_result(ranking.popular_books(scores, catalog, 20), f"{out}/popular_books")
     stats.unpersist()
 
     split.user_holdout_split(filtered).write.parquet(f"{out}/holdout")
@@ -108,10 +110,10 @@ def recommendation_run(spark: SparkSession, data_dir: str, rank: int = DEFAULT_R
     errors = evaluate.rating_errors(scored_test)
     at_k = evaluate.precision_recall_at_k(evaluate.user_precision_recall(scored_test, (5, 10)), (5, 10))
     metrics = evaluate.metrics_table(errors, at_k)
-    write_csv(metrics, f"{out}/metrics")
+    result = write_result(metrics, f"{out}/metrics")
     scored_test.unpersist()
 
     demo = ranking.demo_reader_id(filtered)
     recs = recommend.recommend_for_user(filtered, model, catalog, demo, 10, g)
-    write_csv(recs, f"{out}/recommendations")
-    return read_csv(spark, f"{out}/metrics", "metric string, value double")
+    write_result(recs, f"{out}/recommendations")
+    return result

@@ -83,18 +83,18 @@ def rejected_ratings(parsed: DataFrame) -> DataFrame:
 
 
 def rating_drop_audit(file_lines: DataFrame) -> DataFrame:
-    """Per file: data, accepted, rejected and blank lines (line 1 excluded)."""
-    lines = decoded_lines(file_lines).where(F.col("line_no") != 1)
+    """Per file, header-only ones too: data, accepted, rejected and blank lines (line 1 excluded)."""
+    lines, data = decoded_lines(file_lines), F.col("line_no") != 1
     fields = quote_aware_fields("text")
     ok = ((F.size(fields) <= RATING_FIELDS)
           & signed_long(_field(fields, 1)).isNotNull()
           & _field(fields, 2).isNotNull()
           & decimal_double(_field(fields, 3)).isNotNull())
     return lines.groupBy("file_name").agg(
-        F.count_if(~F.col("blank")).alias("data_lines"),
-        F.count_if(~F.col("blank") & ok).alias("accepted"),
-        F.count_if(~F.col("blank") & ~ok).alias("rejected"),
-        F.count_if(F.col("blank")).alias("blank_lines"))
+        F.count_if(data & ~F.col("blank")).alias("data_lines"),
+        F.count_if(data & ~F.col("blank") & ok).alias("accepted"),
+        F.count_if(data & ~F.col("blank") & ~ok).alias("rejected"),
+        F.count_if(data & F.col("blank")).alias("blank_lines"))
 
 
 # ---------------------------------------------------------------- catalogue
@@ -127,19 +127,19 @@ def positions_in_file(lines: DataFrame, file_col: str = "file_name",
 def book_line_rejects(file_lines: DataFrame) -> DataFrame:
     """Rejected catalogue lines: file, position among non-blank lines, naive field count."""
     lines = decoded_lines(file_lines).where(~F.col("blank"))
-    numbered = positions_in_file(lines.select("file_name", "line_no", "text"))
-    n = F.size(naive_fields("text"))
-    return (numbered.where(n != BOOK_FIELDS)
-            .select("file_name", "position", n.cast("int").alias("n_fields")))
+    # only the field count is moved, not the text
+    counted = lines.select("file_name", "line_no", F.size(naive_fields("text")).alias("n_fields"))
+    return (positions_in_file(counted).where(F.col("n_fields") != BOOK_FIELDS)
+            .select("file_name", "position", "n_fields"))
 
 
 def book_line_audit(file_lines: DataFrame) -> DataFrame:
-    """Per catalogue file: non-blank lines, lines with eight naive fields, the rest."""
-    lines = decoded_lines(file_lines).where(~F.col("blank"))
+    """Per catalogue file, blank ones too: non-blank lines, lines with eight naive fields, the rest."""
+    lines, filled = decoded_lines(file_lines), ~F.col("blank")
     valid = F.size(naive_fields("text")) == BOOK_FIELDS
     return lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("rejected"))
+        F.count_if(filled).alias("total"), F.count_if(filled & valid).alias("valid"),
+        F.count_if(filled & ~valid).alias("rejected"))
 
 
 def read_book_lines(file_lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwise.functions.text import quote_aware_fields
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
               single_file: bool = True, header: bool = True) -> None:
@@ -26,6 +28,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
      .csv(path))
 
 
+def write_result(df: DataFrame, path: str) -> DataFrame:
+    """Write a short result list as a table and, from it, as one CSV file; returns the table."""
+    df.write.parquet(f"{path}/table")
+    table = df.sparkSession.read.parquet(f"{path}/table")
+    write_csv(table, f"{path}/csv")
+    return table
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
              encoding: str = "UTF-8", header: bool = True) -> DataFrame:
     """Read delimited text written by :func:`write_csv` with a fixed schema."""
@@ -39,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
 BOOK_FILE_COLUMNS = ("ISBN", "Book-Title", "Book-Author", "Year-Of-Publication", "Publisher",
                      "Image-URL-S", "Image-URL-M", "Image-URL-L")
 RATING_FILE_COLUMNS = ("User-ID", "ISBN", "Book-Rating")
-_OVERFLOW = "_overflow"
+_OVERFLOW = "_line"
 
 
 def header_line(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> str:
@@ -61,9 +71,8 @@ def read_delimited(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
     """Read a delimited file with a header, all columns as text.
 
     The separator is chosen from the header line.  Rows with more fields than
-    the header are dropped and shorter rows are padded with null: the file is
-    read with one extra overflow column in permissive mode and rows that fill
-    it are left out.  Values listed in ``null_tokens`` become null.
+    the header are dropped, even if the further ones are empty, and shorter rows
+    are padded with null.  Values listed in ``null_tokens`` become null.
     """
     from pyspark.sql import functions as F
 
@@ -71,10 +80,12 @@ def read_delimited(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
     sep = choose_separator(header)
     names = [h.strip().strip('"') for h in header.split(sep)]
     schema = ", ".join(f"`{n}` string" for n in names + [_OVERFLOW])
-    df = (spark.read.schema(schema).option("header", True).option("sep", sep)
+    df = (spark.read.schema(schema).option("header", True).option("columnNameOfCorruptRecord", _OVERFLOW).option("sep", sep)
           .option("encoding", encoding).option("quote", '"').option("escape", '"')
           .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
-    df = df.where(F.col(_OVERFLOW).isNull()).drop(_OVERFLOW)
+    # the reader keeps the whole line of a row that has more or fewer fields than the header
+    few = F.size(quote_aware_fields(_OVERFLOW, sep)) <= len(names)
+    df = df.where(F.col(_OVERFLOW).isNull() | few).drop(_OVERFLOW)
     if null_tokens:
         tokens = F.array(*[F.lit(t) for t in null_tokens])
         df = df.select(*[F.when(F.array_contains(tokens, F.col(f"`{c}`")), F.lit(None))

@@ -319,3 +319,73 @@ def test_holdout_exact_for_a_reader_with_a_third_of_all_rows(spark):
     assert got == {7: (30000, 6000), 1000: (10, 2)}
     wrong = per_user.where(F.col("t") != F.greatest(F.lit(1), F.floor(F.col("n") * 0.2))).count()
     assert wrong == 0
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame([(i, f, n, raw.encode("latin-1"), None) for i, (f, n, raw) in enumerate(rows)],
+                                 "line_id long, file_name string, line_no int, raw binary, received_at timestamp")
+
+
+def test_audits_have_a_row_for_every_file(spark):
+    from shelfwise.sources import drops
+
+    lines = _lines(spark, [("header.csv", 1, "a;b;c"), ("blank.csv", 1, " "), ("blank.csv", 2, "")])
+    assert sorted(map(tuple, drops.rating_drop_audit(lines).collect())) == [("blank.csv", 0, 0, 0, 1), ("header.csv", 0, 0, 0, 0)]
+    assert sorted(map(tuple, drops.book_line_audit(lines).collect())) == [("blank.csv", 0, 0, 0), ("header.csv", 1, 0, 1)]
+
+
+def test_result_lists_keep_line_breaks(spark, tmp_path):
+    from shelfwise.sources.files import write_result
+
+    found = write_result(spark.createDataFrame([(1, "two\nlines")], "rank int, title string"), f"file:{tmp_path}/list")
+    assert [tuple(row) for row in found.collect()] == [(1, "two\nlines")]
+
+
+def test_long_ages_count(spark, tmp_path):
+    from shelfwise.plans import ratings
+
+    rows = [(1, None, "123456789012"), (2, None, " 34.0 "), (3, None, "x"), (4, None, None)]
+    spark.createDataFrame(rows, "user_id long, location string, age string").write.parquet(f"{tmp_path}/readers.parquet")
+    found = ratings.reader_age_describe(spark, str(tmp_path)).first()
+    assert (found["count"], found["max"]) == (2, 123456789012.0)
+
+
+def test_long_rows_are_dropped_even_if_the_rest_is_empty(spark, tmp_path):
+    from shelfwise.sources.files import read_delimited
+
+    path = _write_latin1(tmp_path, "long.csv", ["a;b;c", "1;2;3", "4;5;6;", '7;"8;8";9', "10;11"])
+    assert sorted(row["a"] for row in read_delimited(spark, path).collect()) == ["1", "10", "7"]
+
+
+def test_rating_files_with_any_separator(spark, tmp_path):
+    from shelfwise.sources.rating_files import read_rating_files
+
+    files = {
+        "comma.csv": 'User-ID,ISBN,Book-Rating\r\n1,"0,1",8\r\n\r\n2,x,oops\r\n3,y,10.0,\r\n',
+        "semicolon.csv": '\n"User-ID";"ISBN";"Book-Rating"\r"-4";" 00\u00e9X ";" 7 "\r4;5;6;\r5;a',
+        "one.csv": '"User-ID;ISBN;Book-Rating"\n"6;""z"";0"\n"7;b;1;2"',
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    assert sorted(map(tuple, read_rating_files(spark, f"file:{tmp_path}").collect())) == [
+        ("comma.csv", 1, "0,1", 8.0), ("one.csv", 6, "z", 0.0), ("semicolon.csv", -4, "00\u00e9X", 7.0)]
+
+
+def test_a_best_seller_is_split_in_the_sparsity_filter(spark):
+    """One book has half of all ratings; its partition must be split, not read by one task."""
+    from shelfwise.operators.prepare import sparsity_filter
+
+    rows = spark.range(200_000).selectExpr("id AS event_id", "id % 5000 AS user_id", "if(id % 2 = 0, 'hot', concat('b', id % 999)) AS isbn", "5D AS rating")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key, None) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        kept = sparsity_filter(rows)
+        assert len(kept.collect()) == 200_000
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

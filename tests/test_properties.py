@@ -118,7 +118,7 @@ def test_heavy_hitters_with_few_counters(spark):
     # many distinct keys and a small summary force pruning in every task
     rows = [("hot",)] * 3000 + [(f"k{i}",) for i in range(7000)]
     df = spark.createDataFrame(rows, "isbn string").repartition(4)
-    got = {r["isbn"]: r["est_count"] for r in sketches.heavy_hitters(df, "isbn", 0.05, 0.01).collect()}
+    got = {r["isbn"]: r["est_count"] for r in sketches.heavy_hitters(df, "isbn", 0.05, tracked=1000).collect()}
     assert set(got) == {"hot"} and 3000 <= got["hot"] <= 3000 + 0.01 * 10000 + 1
 
 
