@@ -25,7 +25,7 @@ from __future__ import annotations
 import heapq
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ from shelfwise.llm.token_counts import MARK, split_words
 
 BEST = 4
 CACHE_ENTRIES = 800_000
+WORDS_AT_ONCE = 20_000
+SHORT = 100  # longer words are segmented one by one
 BYTE_PENALTY = 10.0
 UNIGRAM, BYTE, NORMAL, USER_DEFINED = 1, 6, 1, 4
 
@@ -57,8 +59,17 @@ class Segmenter(dict):
         self.pieces = {name[:k]: () for name in self.ids for k in range(1, len(name))}
         self.pieces |= {name: (self.scores[k], (k,)) for name, k in self.ids.items()}
         self.bytes = {int(name[3:5], 16): k for k, (name, kind) in enumerate(zip(self.names, kinds)) if kind == BYTE}
-        self.values = {k: bytes([b]) for b, k in self.bytes.items()}
+        self.values = [name.replace(MARK, " ").encode() for name in self.names]
+        for value, k in self.bytes.items():
+            self.values[k] = bytes([value])
         self.by_byte = min(self.scores[k] for k in self.ids.values()) - BYTE_PENALTY
+        # the same beginnings as arrays: sorted (beginning, next character), the longer beginning, and its id or -1
+        number = {"": 0} | {name: k for k, name in enumerate(self.pieces, 1)}
+        steps = np.array([number[name[:-1]] << 21 | ord(name[-1]) for name in self.pieces])
+        order = np.argsort(steps)
+        self.steps, self.nodes = steps[order], order + 1
+        self.node_ids = np.array([-1, *(self.ids.get(name, -1) for name in self.pieces)])
+        self.score_array = np.array(self.scores)
 
     def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """Per position, the pieces that end there: where they start, their score and ids."""
@@ -99,44 +110,101 @@ class Segmenter(dict):
         return found
 
     def __missing__(self, word: str) -> tuple[float, float, bytes, bool]:
-        edges = self.edges(MARK + word.replace(" ", MARK))
-        ahead, last = [0.0], [None]
-        for here in edges[1:]:
-            score, edge = max([(ahead[e[0]] + e[1], e) for e in here])
-            ahead.append(score)
-            last.append(edge)
-        ids, chosen, at = [], {}, len(edges) - 1
-        while at:
-            chosen[at] = edge = last[at]
-            ids[:0] = edge[2]
-            at = edge[0]
-        # the second best takes an edge that the best doesn't, and is the best with that edge
-        behind, second = [-math.inf] * len(ahead), -math.inf
-        behind[-1] = 0.0
-        for end in range(len(edges) - 1, 0, -1):
-            rest, own = behind[end], chosen.get(end)
-            for edge in edges[end]:
-                start, score = edge[0], edge[1] + rest
-                if score > behind[start]:
-                    behind[start] = score
-                if edge is not own and ahead[start] + score > second:
-                    second = ahead[start] + score
-        self[word] = known = (ahead[-1], ahead[-1] - second, array("i", ids).tobytes(), self.decode(ids) == word)
+        (score, ids), *other = self.best(MARK + word.replace(" ", MARK), 2)
+        self[word] = known = (score, score - other[0][0] if other else math.inf, array("i", ids).tobytes(), self.decode(ids) == word)
         return known
 
+    def learn(self, texts: Iterable[str]) -> None:
+        """Segment all new short words of the texts, many at a time."""
+        if len(self) > CACHE_ENTRIES:
+            self.clear()
+        words = set()
+        for text in texts:
+            words.update(split_words(text))
+            if len(words) > WORDS_AT_ONCE:
+                self.learn_words([word for word in words - self.keys() if len(word) < SHORT])
+                words.clear()
+        self.learn_words([word for word in words - self.keys() if len(word) < SHORT])
+
+    def learn_words(self, words: list[str]) -> None:
+        """Forward and backward Viterbi passes over the lattices of all words at once."""
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            part = words[low:low + WORDS_AT_ONCE]
+            self.update(zip(part, self.lattices(part)))
+
+    def lattices(self, words: list[str]) -> Iterator[tuple[float, float, bytes, bool]]:
+        marked = [MARK + word.replace(" ", MARK) for word in words]
+        chars = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array([len(word) for word in marked])
+        owner, stops = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+        firsts, lasts = stops - sizes + np.arange(len(words)), stops + np.arange(len(words))  # a word has one position more than characters
+
+        # all pieces, longer and longer: where they begin, their length and id
+        at, node, found, length = np.arange(len(chars)), np.zeros(len(chars), np.int64), [], 0
+        while len(at):
+            key = node << 21 | chars[at + length]
+            place = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            hit = self.steps[place] == key
+            at, node, length = at[hit], self.nodes[place[hit]], length + 1
+            piece = self.node_ids[node]
+            found.append((at[piece >= 0], np.full((piece >= 0).sum(), length), piece[piece >= 0]))
+            if length == 1:  # characters without a piece become bytes; their code stands below 0
+                other = np.setdiff1d(np.arange(len(chars)), found[0][0], assume_unique=True)
+                found.append((other, np.ones(len(other), np.int64), -chars[other] - 1))
+            inside = at + length < stops[owner[at]]
+            at, node = at[inside], node[inside]
+        at, lengths, piece = map(np.concatenate, zip(*found))
+        word = owner[at]
+        start = at + word
+        offset = (start + lengths - firsts[word]).astype(np.uint16)
+        order = np.argsort(offset, kind="stable")
+        start, piece, word = start[order], piece[order], word[order]
+        end = start + lengths[order]
+        code = -piece - 1
+        score = np.where(piece >= 0, self.score_array[piece], self.by_byte * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
+
+        bounds = np.searchsorted(offset[order], np.arange(1, sizes.max() + 2))
+        steps = [slice(low, high) for low, high in zip(bounds, bounds[1:])]
+        ahead, behind = np.full((2, len(chars) + len(words)), -np.inf)
+        ahead[firsts] = behind[lasts] = 0.0
+        for step in steps:
+            np.maximum.at(ahead, end[step], ahead[start[step]] + score[step])
+        for step in reversed(steps):
+            np.maximum.at(behind, start[step], behind[end[step]] + score[step])
+
+        reached = ahead[start] + score
+        last, best = np.zeros(len(ahead), np.int64), np.flatnonzero(reached == ahead[end])
+        last[end[best]] = best
+        chosen, at, begins = np.zeros(len(start), bool), lasts, np.zeros(len(ahead), bool)
+        begins[firsts] = True
+        while len(at):
+            chosen[last[at]] = True
+            at = start[last[at]]
+            at = at[~begins[at]]
+        # the second best takes an edge that the best doesn't, and is the best with that edge
+        second = np.full(len(words), -np.inf)
+        np.maximum.at(second, word[~chosen], (reached + behind[end])[~chosen])
+
+        path = np.flatnonzero(chosen)
+        path = path[np.argsort(start[path])]
+        ids, ends = piece[path].tolist(), np.cumsum(np.bincount(word[path], minlength=len(words))).tolist()
+        low = 0
+        for text, high, total, loss in zip(words, ends, ahead[lasts].tolist(), (ahead[lasts] - second).tolist()):
+            own, low = ids[low:high], high
+            if min(own) < 0:
+                own = [k for i in own for k in ([i] if i >= 0 else [self.bytes[b] for b in chr(-i - 1).encode()])]
+            yield total, loss, array("i", own).tobytes(), self.decode(own) == text
+
     def encode(self, text: str) -> list[int]:
         """Ids of the best segmentation."""
         return [k for word in split_words(text) for k in self.best(MARK + word.replace(" ", MARK), 1)[0][1]]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the mark before its first word."""
-        data = b"".join(self.values.get(k) or self.names[k].replace(MARK, " ").encode() for k in ids)
-        return data.decode(errors="replace")[1:]
+        return b"".join([self.values[k] for k in ids]).decode(errors="replace")[1:]
 
     def summary(self, text: str, count: int) -> tuple[bytes, list[float], bool]:
         """Ids of the best segmentation, scores of the ``count`` best, and whether decoding gives the text."""
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
         words = split_words(text)
         if not words:
             return b"", [0.0], True
@@ -158,6 +226,7 @@ def segment_texts(docs: DataFrame, model_path: str, count: int = BEST, with_ids:
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            shared.value.learn(text.as_py() or "" for text in batch.column(1))
             ids, scores, same = zip(*[shared.value.summary(text.as_py() or "", count) for text in batch.column(1)]) if batch.num_rows else ((),) * 3
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             columns = [batch.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(scores, pa.list_(pa.float64())), pa.array(same, pa.bool_())]

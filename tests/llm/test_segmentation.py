@@ -48,3 +48,11 @@ def test_rows(spark, segmenter):
     assert all(row.n_pieces == len(row.ids) for row in found)
     assert all(segmenter.decode(segmenter.encode(t)) == t for t in texts if t)
     assert segmentation.segment_texts(docs.limit(0), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").count() == 0
+
+
+def test_words_at_once_equal_one_by_one(segmenter):
+    words = ["there", "x  y", "", "été\U0001f600", "a.\nB", MARK, "tab\t\x00", "日本", "on" * 40]
+    for word, found in zip(words, segmenter.lattices(words)):
+        score, loss, ids, same = segmentation.Segmenter.__missing__(segmenter, word)
+        assert found[:2] == pytest.approx((score, loss))
+        assert len(found[2]) == len(ids) and found[3] == same == (word != MARK)
