@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import quote_aware_fields
 from shelfwise.operators import evaluate, kmeans, model as mf, prepare, profiling, ranking, segment, split
-from shelfwise.operators.silhouette import silhouette
+from shelfwise.operators.silhouette import silhouette, silhouette_scores
 from shelfwise.sources import drops
 
 # Made-up drop files for the tests, with deliberately malformed lines.
@@ -389,3 +389,19 @@ def test_a_best_seller_is_split_in_the_sparsity_filter(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_any_number_of_centroids(spark):
+    centroids = spark.range(1500).selectExpr("cast(id AS int) AS cluster", "cast(id AS double) AS x")
+    points = spark.createDataFrame([(1, 1400.2), (2, -3.0), (3, 7.5)], "user_id long, x double")
+    found = {r.user_id: (r.cluster, r.distance) for r in segment.assign_clusters(points, centroids, ("x",)).collect()}
+    assert found == {1: (1400, pytest.approx(0.2)), 2: (0, 3.0), 3: (7, 0.5)}
+
+
+def test_silhouette_is_the_same_in_small_chunks(spark):
+    points = spark.range(60).selectExpr("id AS user_id", "cast(id % 3 AS int) AS cluster",
+                                        "cast(id % 3 * 10 + id % 7 AS double) AS x")
+    whole, cut = (silhouette_scores(points, ("x",), chunk_points=size).first() for size in (20000, 4))
+    assert cut.sample_size == whole.sample_size == 60
+    assert cut.silhouette == pytest.approx(whole.silhouette)
+    assert silhouette_scores(points.limit(0), ("x",)).first().sample_size == 0
