@@ -7,8 +7,9 @@ logarithmic scale, into its own slice of one Bloom filter: an n-gram with
 count level q is entered q times, as (n-gram, 1) to (n-gram, q), and a reader
 probes level after level until one is missing.
 
-The filter has a fixed size, so it can be broadcast.  Where a slice can't hold
-all n-grams, those with the highest counts stay.
+The filter is as large as its n-grams need, so it grows with the corpus, up to
+the ``filter_bytes`` that a worker can hold as a broadcast.  Where a slice would
+exceed its share of them, the n-grams with the highest counts stay.
 
 A text is words followed by one end; the end also stands before the first word.
 ``score`` interpolates pair and word probabilities; words never seen share the
@@ -34,7 +35,7 @@ from shelfwise.llm.groups import sorted_groups
 from shelfwise.llm.words import mix, word_hashes
 from shelfwise.session import new_work_dir
 
-FILTER_BYTES = 32 << 20
+FILTER_BYTES = 256 << 20
 PROBES = 4
 STEPS = 2  # count levels per doubling
 STRENGTH = 20.0  # occurrences of a word after which its pairs weigh half
@@ -57,21 +58,23 @@ def pair_keys(words: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mix(words ^ (following * _PAIR + _PAIR))
 
 
-def probe_bits(keys: np.ndarray, level: int, size: int) -> list[np.ndarray]:
-    """The bits, within a slice of ``size`` bits, that mark a key at a level."""
+def probe_bits(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> list[np.ndarray]:
+    """The bits, within a slice of ``size`` bits (one size, or one for each key), that mark a key at a level."""
     found = mix(keys + np.uint64(level) * _LEVEL)
     step = (found >> np.uint64(32)) | np.uint64(1)
-    return [((found & _LOW) + np.uint64(k) * step) % np.uint64(size) for k in range(PROBES)]
+    return [((found & _LOW) + np.uint64(k) * step) % size for k in range(PROBES)]
 
 
-def fill_slice(keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """One slice of the filter, at most half full."""
+def fill_slice(keys: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """One slice of the filter, about half full, of at most ``most`` bits."""
     levels = 1 + np.floor(STEPS * np.log2(counts)).astype(int)
     order = np.argsort(-levels, kind="stable")
     keys, levels = keys[order], levels[order]
-    fits = np.searchsorted(np.cumsum(levels) * PROBES, size * np.log(2), "right")
+    needed = np.cumsum(levels) * PROBES / np.log(2)
+    fits = np.searchsorted(needed, most, "right")
     keys, levels = keys[:fits], levels[:fits]
-    bits = np.zeros(size, bool)
+    size = np.uint64(8 * (1 + int(needed[fits - 1] if fits else 0) // 8))
+    bits = np.zeros(int(size), bool)
     for level in range(1, levels[0] + 1 if len(levels) else 1):
         for place in probe_bits(keys[:np.searchsorted(-levels, -level, "right")], level, size):
             bits[place] = True
@@ -82,16 +85,19 @@ def fill_slice(keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 class CountFilter:
     """Approximate counts of words, word pairs and pairs kept per first word."""
 
-    bits: np.ndarray  # one row per fragment
+    bits: np.ndarray  # the slices of all fragments, one after another
+    starts: np.ndarray  # first byte of each slice, and the end of the last
     tokens: int
     unseen: float
 
     def counts(self, keys: np.ndarray, fragment: np.ndarray) -> np.ndarray:
-        levels, alive, size = np.zeros(len(keys), np.int16), np.arange(len(keys)), self.bits.shape[1] * 8
+        levels, alive = np.zeros(len(keys), np.int16), np.arange(len(keys))
+        first, size = self.starts[fragment], np.diff(self.starts)[fragment].astype(np.uint64) * np.uint64(8)
+        alive = alive[size > 0]
         while len(alive):
             hit, level = np.ones(len(alive), bool), int(levels[alive[0]]) + 1
-            for place in probe_bits(keys[alive], level, size):
-                hit &= (self.bits[fragment[alive], place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            for place in probe_bits(keys[alive], level, size[alive]):
+                hit &= (self.bits[first[alive] + (place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             alive = alive[hit]
             levels[alive] = level
         return np.where(levels > 1, 2 ** ((levels - 0.5) / STEPS), levels)
@@ -99,12 +105,13 @@ class CountFilter:
     def log_probabilities(self, words: np.ndarray, following: np.ndarray) -> np.ndarray:
         """log10 of the probability of each following word."""
         known, place = np.unique(np.concatenate((words, following)), return_inverse=True)
-        fragment = fragment_of(known, len(self.bits)).astype(np.int64)
+        fragment = fragment_of(known, len(self.starts) - 1).astype(np.int64)
         count = self.counts(known, fragment)
         mass = np.minimum(self.counts(mix(known ^ _MASS), fragment), count)
         first, second = place[:len(words)], place[len(words):]
         single = np.where(count > 0, count * (1 - self.unseen) / max(1, self.tokens), self.unseen)[second]
         pairs = np.minimum(self.counts(pair_keys(words, following & _LOW), fragment[first]), mass[first])
+        pairs[pairs < 2] = 0  # only pairs that recur are entered
         return np.log10((pairs + (count[first] - mass[first] + STRENGTH) * single) / (count[first] + STRENGTH))
 
 
@@ -152,7 +159,7 @@ def vocabulary_fragments(docs: DataFrame, fragments: int) -> DataFrame:
 
 def count_fragments(packed: DataFrame, fragments: int, filter_bytes: int) -> DataFrame:
     """Each document's part of the base score, and one row per fragment with its slice of the filter."""
-    size = max(1024, filter_bytes * 8 // fragments // 8 * 8)
+    most = filter_bytes * 8 // fragments
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["fragment"]):
@@ -178,7 +185,7 @@ def count_fragments(packed: DataFrame, fragments: int, filter_bytes: int) -> Dat
             first = (pairs >> np.uint64(32)).astype(np.int64)
             mass = np.bincount(first, times, len(words))
             keys = np.concatenate((words[counts > 0], mix(words[mass > 0] ^ _MASS), pair_keys(words[first], pairs & _LOW)))
-            bits = fill_slice(keys, np.concatenate((counts[counts > 0], mass[mass > 0], times)), size)
+            bits = fill_slice(keys, np.concatenate((counts[counts > 0], mass[mass > 0], times)), most)
             yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.float64()), pa.array([group["fragment"][0].as_py()], pa.int32())]
                                   + [pa.array([int(n)], pa.int64()) for n in (counts.sum(), (counts > 0).sum(), (counts == 1).sum())]
                                   + [pa.array([bits.tobytes()], pa.binary())], names)
@@ -203,11 +210,12 @@ def score_documents(docs: DataFrame, learn: str, id_column: str = "doc_id", text
 
     slices = counted.filter("fragment IS NOT NULL").select("fragment", "tokens", "types", "singles", "bits").collect()
     total, types, singles = (sum(row[k] for row in slices) for k in ("tokens", "types", "singles"))
-    bits = np.zeros((fragments, len(slices[0].bits) if slices else 1), np.uint8)
-    for row in slices:
-        bits[row.fragment] = np.frombuffer(row.bits, np.uint8)
+    slices.sort(key=lambda row: row.fragment)
+    lengths = np.zeros(fragments + 1, np.int64)
+    lengths[[row.fragment + 1 for row in slices]] = [len(row.bits) for row in slices]
+    bits = np.frombuffer(b"".join(row.bits for row in slices), np.uint8)
     # one more of each, so that neither known nor unknown words are impossible
-    shared = spark.sparkContext.broadcast(CountFilter(bits, total, (singles + 1) / (total + 2)))
+    shared = spark.sparkContext.broadcast(CountFilter(bits, np.cumsum(lengths), total, (singles + 1) / (total + 2)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (ids,), words, following, owner in token_runs(batches, 1):

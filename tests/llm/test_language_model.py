@@ -45,13 +45,16 @@ def test_base_scores_are_exact_and_model_beats_them(spark):
 def test_filter_returns_counts():
     keys = np.random.default_rng(1).integers(0, 2**63, 3000).astype(np.uint64)
     counts = np.random.default_rng(2).integers(1, 500, 3000)
-    model = language_model.CountFilter(language_model.fill_slice(keys, counts, 1 << 20)[None], 1, 0.1)
+    part = language_model.fill_slice(keys, counts, 1 << 20)
+    model = language_model.CountFilter(part, np.array([0, len(part)]), 1, 0.1)
     found = model.counts(keys, np.zeros(3000, int))
     assert np.abs(np.log2(found / counts)).max() < 2 and np.abs(np.log2(found / counts)).mean() < 0.3
     absent = model.counts(keys + np.uint64(1), np.zeros(3000, int))
     assert (absent > 0).mean() < 0.1
     # a slice that is too small keeps the most frequent
-    small = language_model.CountFilter(language_model.fill_slice(keys, counts, 1 << 17)[None], 1, 0.1)
+    part = language_model.fill_slice(keys, counts, 1 << 17)
+    assert len(part) <= 1 << 14
+    small = language_model.CountFilter(part, np.array([0, len(part)]), 1, 0.1)
     assert (small.counts(keys, np.zeros(3000, int))[counts > 490] > 0).all()
 
 
@@ -60,3 +63,9 @@ def test_nothing_to_learn_from(spark):
     row = language_model.score_documents(docs, "false").first()
     assert (row.n_known, row.train_tokens) == (0, 0) and row.score <= 0
     assert language_model.score_documents(docs.limit(0), "true").count() == 0
+
+
+def test_filter_grows_with_its_keys():
+    keys = np.arange(1, 40_001).astype(np.uint64)
+    sizes = [len(language_model.fill_slice(keys[:n], np.full(n, 3), 1 << 30)) for n in (0, 10_000, 40_000)]
+    assert sizes[0] == 1 and sizes[2] == pytest.approx(4 * sizes[1], rel=0.01)
