@@ -68,8 +68,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named (not yet existing) path under the work root."""
     root = work_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path

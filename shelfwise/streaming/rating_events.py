@@ -1,21 +1,25 @@
 """Streaming rating events: de-duplication and running per-book statistics.
 
-Rating events arrive roughly in load order, and a redelivered copy repeats
-an event exactly (same ``event_id`` and ``loaded_at``).  De-duplication keys
-on ``(event_id, loaded_at)`` under a watermark on ``loaded_at``: state for an
-event is kept until the watermark passes its load time, and a copy that
-arrives after that is late and dropped -- which is right, since its original
-was already emitted.  State therefore stays bounded by the watermark delay
-instead of growing with every event ever seen.
-
-Per-book statistics aggregate the de-duplicated explicit ratings in update
-mode; each micro-batch writes the books it changed to ``batch_id=b`` of a
-statistics log (overwrite, so a re-run batch replaces its own rows), and the
-current table is the latest row per book.
+A redelivered copy repeats an event exactly (same ``event_id`` and
+``loaded_at``), however long after the original it arrives.  The table of
+distinct events is therefore its own memory: it is partitioned by load day,
+and a micro-batch is compared with the stored events of the days it touches.
+Nothing is too late: a backfill of old events is stored like any other, and no
+state builds up between batches.
+
+Per-book statistics are kept as changes: each micro-batch adds the counts and
+sums of its new events.  Every ``SUMMARY_EVERY`` batches the changes so far are
+summed up, so a reader adds one summary and few changes.
+
+Micro-batch ``b`` writes only folders named ``batch_id=b``, in overwrite mode, and
+reads only those of earlier batches.  A batch that is run again after a failure
+thus replaces its own rows, and every event counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +28,14 @@ from pyspark.sql.types import StructType
 from shelfwise.functions.text import clean_text
 
 EVENT_COLUMNS = ("event_id", "user_id", "isbn", "rating", "rated_at", "loaded_at", "source")
+STORED_EVENTS = ("event_id long, user_id long, isbn string, rating int, rated_at timestamp, loaded_at timestamp, "
+                 "source string, batch_id long, loaded_on date")
+STORED_STATS = "isbn string, rating_count long, rating_sum double, summary boolean, batch_id long"
+SUMMARY_EVERY = 16
 
 
 def rating_event_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of rating events in the landing folder, as a stream."""
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
@@ -35,53 +43,80 @@ def rating_event_stream(spark: SparkSession, landing_dir: str, schema: StructTyp
     return reader.load(landing_dir)
 
 
-def distinct_events(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Each event once: watermark on load time, dedup on (event_id, loaded_at)."""
-    return (events.withWatermark("loaded_at", delay)
-            .dropDuplicates(["event_id", "loaded_at"])
-            .select(*EVENT_COLUMNS))
+def _new_events(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Distinct events of a micro-batch that no earlier batch has stored."""
+    events = (batch.select(*EVENT_COLUMNS, F.to_date("loaded_at").alias("loaded_on"))
+              .dropDuplicates(["event_id", "loaded_at"]))
+    if not batch_id:
+        return events
+    first, last = batch.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+    stored = (batch.sparkSession.read.schema(STORED_EVENTS).parquet(table_dir)
+              .where((F.col("batch_id") < batch_id)
+                     & (F.col("loaded_on").between(F.lit(first), F.lit(last)) | F.col("loaded_on").isNull()))
+              .select(F.col("event_id").alias("stored_id"), F.col("loaded_at").alias("stored_at")))
+    return events.join(stored, F.col("event_id").eqNullSafe(F.col("stored_id"))
+                       & F.col("loaded_at").eqNullSafe(F.col("stored_at")), "left_anti")
 
 
-def start_event_dedup(events: DataFrame, table_dir: str, checkpoint_dir: str,
-                      delay: str = "1 day", available_now: bool = True) -> StreamingQuery:
-    """Append distinct events to a Parquet table (the file sink is exactly-once)."""
-    writer = (distinct_events(events, delay).writeStream.format("parquet")
-              .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
+def _store_events(table_dir: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (_new_events(batch, batch_id, table_dir).write.mode("overwrite").partitionBy("loaded_on")
+         .parquet(f"{table_dir}/batch_id={batch_id}"))
+    return write
+
+
+def _start(events: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str,
+           available_now: bool) -> StreamingQuery:
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def explicit_events(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """De-duplicated events with a clean isbn, a reader and a rating above 0."""
-    distinct = distinct_events(events, delay)
-    return (distinct.select("user_id", clean_text("isbn").alias("isbn"),
-                            F.col("rating").cast("double").alias("rating"))
-            .where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull()
-                   & F.col("rating").isNotNull() & (F.col("rating") > 0)))
+def start_event_dedup(events: DataFrame, table_dir: str, checkpoint_dir: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Append each event once to the table in ``table_dir``."""
+    return _start(events, _store_events(table_dir), checkpoint_dir, available_now)
 
 
-def _write_stats(stats_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{stats_dir}/batch_id={batch_id}")
-    return write
+def distinct_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored events."""
+    return spark.read.schema(STORED_EVENTS).parquet(table_dir).select(*EVENT_COLUMNS)
 
 
-def start_item_stats(events: DataFrame, stats_dir: str, checkpoint_dir: str,
-                     delay: str = "1 day", available_now: bool = True) -> StreamingQuery:
-    """Maintain rating count and rating sum per book, logging changed books per batch."""
-    stats = explicit_events(events, delay).groupBy("isbn").agg(
-        F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
-    writer = (stats.writeStream.outputMode("update").foreachBatch(_write_stats(stats_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def book_sums(events: DataFrame) -> DataFrame:
+    """Count and sum of the explicit ratings per clean isbn."""
+    return (events.select("user_id", clean_text("isbn").alias("isbn"), F.col("rating").cast("double").alias("rating"))
+            .where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull() & (F.col("rating") > 0))
+            .groupBy("isbn").agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum")))
+
+
+def _totals(log: DataFrame) -> DataFrame:
+    """Sums per book of the latest summary and the changes after it."""
+    latest = log.where("summary").agg(F.max("batch_id")).first()[0]
+    latest = -1 if latest is None else latest
+    return (log.where((F.col("summary") & (F.col("batch_id") == latest)) | (~F.col("summary") & (F.col("batch_id") > latest)))
+            .groupBy("isbn").agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum")))
+
+
+def start_item_stats(events: DataFrame, table_dir: str, stats_dir: str, checkpoint_dir: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Store each event once in ``table_dir`` and keep rating counts and sums per book in ``stats_dir``."""
+    store = _store_events(table_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store(batch, batch_id)
+        added = spark.read.schema(STORED_EVENTS).parquet(table_dir).where(F.col("batch_id") == batch_id)
+        book_sums(added).write.mode("overwrite").parquet(f"{stats_dir}/summary=false/batch_id={batch_id}")
+        if (batch_id + 1) % SUMMARY_EVERY == 0:
+            log = spark.read.schema(STORED_STATS).parquet(stats_dir)
+            log = log.where((F.col("batch_id") < batch_id) | (~F.col("summary") & (F.col("batch_id") == batch_id)))
+            _totals(log).write.mode("overwrite").parquet(f"{stats_dir}/summary=true/batch_id={batch_id}")
+
+    return _start(events, write, checkpoint_dir, available_now)
 
 
 def current_item_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
     """The latest statistics of every book: isbn, rating_count, avg_rating."""
-    log = spark.read.parquet(stats_dir)
-    latest = log.groupBy("isbn").agg(F.max_by(F.struct("rating_count", "rating_sum"), "batch_id").alias("s"))
-    return latest.select("isbn", F.col("s.rating_count").cast("bigint").alias("rating_count"),
-                         (F.col("s.rating_sum") / F.col("s.rating_count")).alias("avg_rating"))
+    return _totals(spark.read.schema(STORED_STATS).parquet(stats_dir)).select(
+        "isbn", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"))
