@@ -108,11 +108,13 @@ class CountFilter:
         fragment = fragment_of(known, len(self.starts) - 1).astype(np.int64)
         count = self.counts(known, fragment)
         mass = np.minimum(self.counts(mix(known ^ _MASS), fragment), count)
-        first, second = place[:len(words)], place[len(words):]
-        single = np.where(count > 0, count * (1 - self.unseen) / max(1, self.tokens), self.unseen)[second]
-        pairs = np.minimum(self.counts(pair_keys(words, following & _LOW), fragment[first]), mass[first])
+        single = np.where(count > 0, count * (1 - self.unseen) / max(1, self.tokens), self.unseen)
+        # each distinct pair is looked up once: frequent ones have the most levels
+        distinct, again = np.unique(place[:len(words)] * len(known) + place[len(words):], return_inverse=True)
+        first, second = np.divmod(distinct, max(1, len(known)))
+        pairs = np.minimum(self.counts(pair_keys(known[first], known[second] & _LOW), fragment[first]), mass[first])
         pairs[pairs < 2] = 0  # only pairs that recur are entered
-        return np.log10((pairs + (count[first] - mass[first] + STRENGTH) * single) / (count[first] + STRENGTH))
+        return np.log10((pairs + (count[first] - mass[first] + STRENGTH) * single[second]) / (count[first] + STRENGTH))[again]
 
 
 def token_runs(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple]:
