@@ -7,9 +7,10 @@ logarithmic scale, into its own slice of one Bloom filter: an n-gram with
 count level q is entered q times, as (n-gram, 1) to (n-gram, q), and a reader
 probes level after level until one is missing.
 
-The filter is as large as its n-grams need, so it grows with the corpus, up to
-the ``filter_bytes`` that a worker can hold as a broadcast.  Where a slice would
-exceed its share of them, the n-grams with the highest counts stay.
+The filter is as large as its n-grams need, so it grows with the corpus.  It is
+broadcast in parts of up to ``filter_bytes``, which is what a worker holds of it at a
+time: where there are several, each run of texts is looked up in one after
+another, and probabilities follow once all counts are known.
 
 A text is words followed by one end; the end also stands before the first word.
 ``score`` interpolates pair and word probabilities; words never seen share the
@@ -23,11 +24,12 @@ every token is unknown; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,7 @@ LEAST_FRAGMENTS = 64
 FRAGMENT_BYTES = 64 << 20
 FLUSH_TOKENS = 1_000_000
 FLUSH_DOCUMENTS = 60_000
+MOST_RUNS_AT_ONCE = 4  # looked up together where the filter has several parts, so that these are read less often
 
 END = np.uint64(0x5EED0FE4D)
 _MASS, _PAIR = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
@@ -65,15 +68,12 @@ def probe_bits(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> li
     return [((found & _LOW) + np.uint64(k) * step) % size for k in range(PROBES)]
 
 
-def fill_slice(keys: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
-    """One slice of the filter, about half full, of at most ``most`` bits."""
+def fill_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One slice of the filter, about half full."""
     levels = 1 + np.floor(STEPS * np.log2(counts)).astype(int)
     order = np.argsort(-levels, kind="stable")
     keys, levels = keys[order], levels[order]
-    needed = np.cumsum(levels) * PROBES / np.log(2)
-    fits = np.searchsorted(needed, most, "right")
-    keys, levels = keys[:fits], levels[:fits]
-    size = np.uint64(8 * (1 + int(needed[fits - 1] if fits else 0) // 8))
+    size = np.uint64(8 * (1 + int(levels.sum() * PROBES / np.log(2)) // 8))
     bits = np.zeros(int(size), bool)
     for level in range(1, levels[0] + 1 if len(levels) else 1):
         for place in probe_bits(keys[:np.searchsorted(-levels, -level, "right")], level, size):
@@ -83,11 +83,11 @@ def fill_slice(keys: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """Approximate counts of words, word pairs and pairs kept per first word."""
+    """Approximate counts of words, word pairs and pairs kept per first word, for some or all fragments."""
 
-    bits: np.ndarray  # the slices of all fragments, one after another
-    starts: np.ndarray  # first byte of each slice, and the end of the last
-    tokens: int
+    bits: np.ndarray  # the slices of these fragments, one after another
+    starts: np.ndarray  # first byte of every fragment's slice, and the end of the last; other fragments' are empty
+    tokens: int  # of the whole corpus, as is the next
     unseen: float
 
     def counts(self, keys: np.ndarray, fragment: np.ndarray) -> np.ndarray:
@@ -102,22 +102,61 @@ class CountFilter:
             levels[alive] = level
         return np.where(levels > 1, 2 ** ((levels - 0.5) / STEPS), levels)
 
-    def log_probabilities(self, words: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each following word."""
-        known, place = np.unique(np.concatenate((words, following)), return_inverse=True)
-        fragment = fragment_of(known, len(self.starts) - 1).astype(np.int64)
-        count = self.counts(known, fragment)
-        mass = np.minimum(self.counts(mix(known ^ _MASS), fragment), count)
-        single = np.where(count > 0, count * (1 - self.unseen) / max(1, self.tokens), self.unseen)
-        # each distinct pair is looked up once: frequent ones have the most levels
-        distinct, again = np.unique(place[:len(words)] * len(known) + place[len(words):], return_inverse=True)
-        first, second = np.divmod(distinct, max(1, len(known)))
-        pairs = np.minimum(self.counts(pair_keys(known[first], known[second] & _LOW), fragment[first]), mass[first])
-        pairs[pairs < 2] = 0  # only pairs that recur are entered
-        return np.log10((pairs + (count[first] - mass[first] + STRENGTH) * single[second]) / (count[first] + STRENGTH))[again]
-
-
-def token_runs(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple]:
+
+def log_probabilities(parts: Iterable[CountFilter], words: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each following word, from all parts of the filter."""
+    known, place = np.unique(np.concatenate((words, following)), return_inverse=True)
+    # each distinct pair is looked up once: frequent ones have the most levels
+    distinct, again = np.unique(place[:len(words)] * len(known) + place[len(words):], return_inverse=True)
+    first, second = np.divmod(distinct, max(1, len(known)))
+    lookups = known, mix(known ^ _MASS), pair_keys(known[first], known[second] & _LOW)
+    found = [np.zeros(len(keys)) for keys in lookups]
+    for part in parts:
+        fragment = fragment_of(known, len(part.starts) - 1).astype(np.int64)
+        for counts, keys, own in zip(found, lookups, (fragment, fragment, fragment[first])):
+            counts += part.counts(keys, own)  # 0 in all parts but one
+        tokens, unseen = part.tokens, part.unseen
+        del part  # before the next one is read
+    count, mass, pairs = found
+    mass = np.minimum(mass, count)
+    single = np.where(count > 0, count * (1 - unseen) / max(1, tokens), unseen)
+    pairs = np.minimum(pairs, mass[first])
+    pairs[pairs < 2] = 0  # only pairs that recur are entered
+    return np.log10((pairs + (count[first] - mass[first] + STRENGTH) * single[second]) / (count[first] + STRENGTH))[again]
+
+
+def broadcast_parts(counted: DataFrame, fragments: int, filter_bytes: int) -> list[Broadcast]:
+    """The filter in parts of neighbouring slices, each of up to ``filter_bytes`` or of one slice."""
+    context = counted.sparkSession.sparkContext
+    slices = counted.filter("fragment IS NOT NULL")
+    sizes = slices.select("fragment", "tokens", "singles", F.length("bits").alias("size")).orderBy("fragment").collect()
+    total, singles = (sum(row[k] for row in sizes) for k in ("tokens", "singles"))
+    ends, held = [], 0
+    for row in sizes:
+        if held and held + row.size > filter_bytes:
+            ends.append(row.fragment)
+            held = 0
+        held += row.size
+
+    def part(low: int, high: int) -> Broadcast:
+        rows = sorted(slices.filter(F.col("fragment").between(low, high - 1)).select("fragment", "bits").collect())
+        lengths = np.zeros(fragments + 1, np.int64)
+        lengths[[row.fragment + 1 for row in rows]] = [len(row.bits) for row in rows]
+        bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
+        # one more of each, so that neither known nor unknown words are impossible
+        return context.broadcast(CountFilter(bits, np.cumsum(lengths), total, (singles + 1) / (total + 2)))
+
+    return [part(low, high) for low, high in zip([0, *ends], [*ends, fragments])]
+
+
+def held_in_turn(parts: list[Broadcast]) -> Iterator[CountFilter]:
+    """A single part stays in memory; of several, each is read from the worker's disk when its turn comes."""
+    for part in parts:
+        path = getattr(part, "_path", None)  # ``value`` would keep every part; encrypted ones have no path
+        yield part.value if len(parts) == 1 or path is None else part.load_from_path(path)
+
+
+def token_runs(batches: Iterator[pa.RecordBatch], columns: int, most: int = FLUSH_TOKENS) -> Iterator[tuple]:
     """Documents in bounded runs: their leading columns, tokens, following tokens and owners."""
     def run():
         owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
@@ -131,7 +170,7 @@ def token_runs(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tupl
             rows.append(row[:columns])
             texts.append(word_hashes((row[columns].as_py() or "").encode()))
             held += len(texts[-1]) + 1
-            if held > FLUSH_TOKENS or len(texts) >= FLUSH_DOCUMENTS:
+            if held > most or len(texts) >= FLUSH_DOCUMENTS:
                 yield run()
                 rows, texts, held = [], [], 0
     if texts:
@@ -159,9 +198,8 @@ def vocabulary_fragments(docs: DataFrame, fragments: int) -> DataFrame:
     return docs.mapInArrow(pack, "fragment int, ids array<bigint>, learn array<boolean>, words binary, counts binary, owners binary, following binary")
 
 
-def count_fragments(packed: DataFrame, fragments: int, filter_bytes: int) -> DataFrame:
+def count_fragments(packed: DataFrame, fragments: int) -> DataFrame:
     """Each document's part of the base score, and one row per fragment with its slice of the filter."""
-    most = filter_bytes * 8 // fragments
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["fragment"]):
@@ -187,7 +225,7 @@ def count_fragments(packed: DataFrame, fragments: int, filter_bytes: int) -> Dat
             first = (pairs >> np.uint64(32)).astype(np.int64)
             mass = np.bincount(first, times, len(words))
             keys = np.concatenate((words[counts > 0], mix(words[mass > 0] ^ _MASS), pair_keys(words[first], pairs & _LOW)))
-            bits = fill_slice(keys, np.concatenate((counts[counts > 0], mass[mass > 0], times)), most)
+            bits = fill_slice(keys, np.concatenate((counts[counts > 0], mass[mass > 0], times)))
             yield pa.record_batch([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.float64()), pa.array([group["fragment"][0].as_py()], pa.int32())]
                                   + [pa.array([int(n)], pa.int64()) for n in (counts.sum(), (counts > 0).sum(), (counts == 1).sum())]
                                   + [pa.array([bits.tobytes()], pa.binary())], names)
@@ -207,21 +245,16 @@ def score_documents(docs: DataFrame, learn: str, id_column: str = "doc_id", text
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"), F.col(text_column).alias("text"))
     length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(LEAST_FRAGMENTS, length // FRAGMENT_BYTES)
-    count_fragments(vocabulary_fragments(texts, fragments), fragments, filter_bytes).write.parquet(f"{folder}/counts")
+    count_fragments(vocabulary_fragments(texts, fragments), fragments).write.parquet(f"{folder}/counts")
     counted = spark.read.parquet(f"{folder}/counts")
 
-    slices = counted.filter("fragment IS NOT NULL").select("fragment", "tokens", "types", "singles", "bits").collect()
-    total, types, singles = (sum(row[k] for row in slices) for k in ("tokens", "types", "singles"))
-    slices.sort(key=lambda row: row.fragment)
-    lengths = np.zeros(fragments + 1, np.int64)
-    lengths[[row.fragment + 1 for row in slices]] = [len(row.bits) for row in slices]
-    bits = np.frombuffer(b"".join(row.bits for row in slices), np.uint8)
-    # one more of each, so that neither known nor unknown words are impossible
-    shared = spark.sparkContext.broadcast(CountFilter(bits, np.cumsum(lengths), total, (singles + 1) / (total + 2)))
+    total, types = counted.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "types"))).first()
+    parts = broadcast_parts(counted, fragments, filter_bytes)
+    most = FLUSH_TOKENS * min(len(parts), MOST_RUNS_AT_ONCE)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (ids,), words, following, owner in token_runs(batches, 1):
-            scores = np.bincount(owner, shared.value.log_probabilities(words, following), len(ids))
+        for (ids,), words, following, owner in token_runs(batches, 1, most):
+            scores = np.bincount(owner, log_probabilities(held_in_turn(parts), words, following), len(ids))
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(scores)], ["id", "score"])
 
     base = (counted.filter("id IS NOT NULL").groupBy("id")

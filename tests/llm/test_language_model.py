@@ -45,17 +45,20 @@ def test_base_scores_are_exact_and_model_beats_them(spark):
 def test_filter_returns_counts():
     keys = np.random.default_rng(1).integers(0, 2**63, 3000).astype(np.uint64)
     counts = np.random.default_rng(2).integers(1, 500, 3000)
-    part = language_model.fill_slice(keys, counts, 1 << 20)
+    part = language_model.fill_slice(keys, counts)
     model = language_model.CountFilter(part, np.array([0, len(part)]), 1, 0.1)
     found = model.counts(keys, np.zeros(3000, int))
     assert np.abs(np.log2(found / counts)).max() < 2 and np.abs(np.log2(found / counts)).mean() < 0.3
     absent = model.counts(keys + np.uint64(1), np.zeros(3000, int))
     assert (absent > 0).mean() < 0.1
-    # a slice that is too small keeps the most frequent
-    part = language_model.fill_slice(keys, counts, 1 << 17)
-    assert len(part) <= 1 << 14
-    small = language_model.CountFilter(part, np.array([0, len(part)]), 1, 0.1)
-    assert (small.counts(keys, np.zeros(3000, int))[counts > 490] > 0).all()
+    assert (found > 0).all()
+
+
+def test_scores_do_not_depend_on_the_memory_for_the_filter(spark):
+    docs = spark.createDataFrame([(*row, "x", "y") for row in documents()], SCHEMA).repartition(4)
+    whole, parts = ({row.doc_id: row.score for row in language_model.score_documents(docs, "doc_id % 5 != 3", **settings).collect()}
+                    for settings in ({}, {"filter_bytes": 2000}))
+    assert parts == pytest.approx(whole, rel=1e-9)
 
 
 def test_nothing_to_learn_from(spark):
@@ -67,5 +70,5 @@ def test_nothing_to_learn_from(spark):
 
 def test_filter_grows_with_its_keys():
     keys = np.arange(1, 40_001).astype(np.uint64)
-    sizes = [len(language_model.fill_slice(keys[:n], np.full(n, 3), 1 << 30)) for n in (0, 10_000, 40_000)]
+    sizes = [len(language_model.fill_slice(keys[:n], np.full(n, 3))) for n in (0, 10_000, 40_000)]
     assert sizes[0] == 1 and sizes[2] == pytest.approx(4 * sizes[1], rel=0.01)
