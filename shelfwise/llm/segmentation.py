@@ -37,6 +37,7 @@ from shelfwise.llm.token_counts import MARK, split_words
 BEST = 4
 CACHE_ENTRIES = 800_000
 WORDS_AT_ONCE = 20_000
+ROWS_AT_ONCE = 500  # the lists of ids take several times the memory of their texts
 SHORT = 100  # longer words are segmented one by one
 BYTE_PENALTY = 10.0
 UNIGRAM, BYTE, NORMAL, USER_DEFINED = 1, 6, 1, 4
@@ -203,37 +204,53 @@ class Segmenter(dict):
         """The text of a list of ids, without the mark before its first word."""
         return b"".join([self.values[k] for k in ids]).decode(errors="replace")[1:]
 
-    def summary(self, text: str, count: int) -> tuple[bytes, list[float], bool]:
-        """Ids of the best segmentation, scores of the ``count`` best, and whether decoding gives the text."""
+    def summary(self, text: str, count: int) -> tuple[list[bytes], list[float], bool]:
+        """Ids and scores of the ``count`` best segmentations, and whether decoding the best gives the text."""
         words = split_words(text)
         if not words:
-            return b"", [0.0], True
+            return [b""], [0.0], True
         scores, losses, pieces, same = zip(*map(self.__getitem__, words))
-        best = sum(scores)
-        least = [0.0]
-        for k in heapq.nsmallest(count - 1, range(len(words)), key=losses.__getitem__):
-            if losses[k] < math.inf:
-                own = self.best(MARK + words[k].replace(" ", MARK), count)
-                least = heapq.nsmallest(count, [a + own[0][0] - score for a in least for score, _ in own])
-        return b"".join(pieces), [best - loss for loss in least], all(same)
-
-
-def segment_texts(docs: DataFrame, model_path: str, count: int = BEST, with_ids: bool = True, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
-    """(id, n_pieces, scores, round_trip, ids): the ``count`` best segmentations of every text, and the ids of the best."""
+        best, pieces = sum(scores), list(pieces)
+        least = [(0.0, ())]  # what is lost, and the ids of the words that may change
+        changing = [k for k in heapq.nsmallest(count - 1, range(len(words)), key=losses.__getitem__) if losses[k] < math.inf]
+        for k in changing:
+            own = [(score, array("i", ids).tobytes()) for score, ids in self.best(MARK + words[k].replace(" ", MARK), count)]
+            least = heapq.nsmallest(count, [(loss + own[0][0] - score, (*chosen, ids)) for loss, chosen in least for score, ids in own],
+                                    key=lambda option: option[0])
+        found = []
+        for _, chosen in least:
+            for k, ids in zip(changing, chosen):
+                pieces[k] = ids
+            found.append(b"".join(pieces))
+        return found, [best - loss for loss, _ in least], all(same)
+
+
+def id_lists(lists: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in lists)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(lists), np.int32)))
+
+
+def segment_texts(docs: DataFrame, model_path: str, count: int = BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, n_pieces, scores, round_trip, ids, other_ids): the ``count`` best segmentations of every text.
+
+    ``n_pieces``, ``round_trip`` and ``ids`` are those of the best; ``other_ids``
+    holds the ids of the others, in the order of ``scores``.
+    """
     # a broadcast value lives as long as its worker, so tasks share its cache
     shared = docs.sparkSession.sparkContext.broadcast(Segmenter(model_path))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared.value.learn(text.as_py() or "" for text in batch.column(1))
-            ids, scores, same = zip(*[shared.value.summary(text.as_py() or "", count) for text in batch.column(1)]) if batch.num_rows else ((),) * 3
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            columns = [batch.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(scores, pa.list_(pa.float64())), pa.array(same, pa.bool_())]
-            if with_ids:
-                columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
-            yield pa.record_batch(columns, [id_column, "n_pieces", "scores", "round_trip", "ids"][:len(columns)])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                found, scores, same = zip(*[shared.value.summary(text.as_py() or "", count) for text in part.column(1)])
+                ids = id_lists([own[0] for own in found])
+                others = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(own) - 1 for own in found)]), pa.int32()),
+                                                  id_lists([other for own in found for other in own[1:]]))
+                yield pa.record_batch([part.column(0), ids.value_lengths().cast(pa.int64()), pa.array(scores, pa.list_(pa.float64())),
+                                       pa.array(same, pa.bool_()), ids, others], [id_column, "n_pieces", "scores", "round_trip", "ids", "other_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(
-        segment, f"`{id_column}` {kind}, n_pieces long, scores array<double>, round_trip boolean" + ", ids array<int>" * with_ids)
+        segment, f"`{id_column}` {kind}, n_pieces long, scores array<double>, round_trip boolean, ids array<int>, other_ids array<array<int>>")

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from shelfwise.llm import segmentation
+from shelfwise.llm import queries, segmentation
 from shelfwise.llm.token_counts import MARK
 
 SCHEMA = "doc_id long, text string, scores string, n_pieces string"
@@ -39,6 +39,22 @@ def test_texts_equal_brute_force(segmenter):
         assert segmenter.summary(text, 5)[1] == pytest.approx(every_score(segmenter, marked)[:5])
 
 
+def score_of(segmenter, ids):
+    """Score of a list of ids; the texts here have a piece for every character."""
+    return sum(segmenter.scores[k] for k in ids)
+
+
+def test_job_returns_the_pieces_of_every_segmentation(spark, segmenter, tmp_path):
+    texts = ["on the hill", "there", "a", "", None, "the there then the there"]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.document_segmentations(spark, str(tmp_path)).collect():
+        found, text = [row.ids, *row.other_ids], texts[row.doc_id] or ""
+        assert len(found) == len(row.scores) == len({tuple(ids) for ids in found})
+        assert [score_of(segmenter, ids) for ids in found] == pytest.approx(row.scores)
+        assert all(segmenter.decode(ids) == text for ids in found)
+        assert len(found) == (4 if len(text) > 1 else len(every_score(segmenter, MARK + text)) if text else 1)
+
+
 def test_rows(spark, segmenter):
     texts = [None, "", " ", "same text", "same text", "tab\there\n\nand 日本 \x00", "long " * 5000, "y" * 3000]
     docs = spark.createDataFrame([(i // 2, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(3)
