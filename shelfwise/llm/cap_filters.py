@@ -6,8 +6,9 @@ Directions form a product code: the space is cut into sections, each with its
 own random code words, and every combination of words is a direction.  A vector's
 filters are listed by adding up its few scores per section and dropping partial
 sums that can't reach the bound any more.  Several codes are used, since one may
-suit a vector badly.  Vectors that pass a common filter are compared exactly, in
-double precision.
+suit a vector badly; a vector that passes no filter of a code gets the one it comes
+closest to, so copies always share filters.  Vectors with a common filter are
+compared exactly, in double precision.
 
 A pair counts at the first filter that both pass, so links are exact for the
 pairs found.  At a cosine of 0.93 over 99 in 100 pairs share a filter.
@@ -59,13 +60,17 @@ class ProductCode:
         return [turned[:, section] @ words.T for section, words in zip(self.sections, self.words)]
 
     def decode(self, scores: list[np.ndarray]) -> np.ndarray:
-        """All filters that one vector passes, given its scores per section."""
+        """All filters that one vector passes, or else its best one, given its scores per section."""
         rest = np.append(np.cumsum([s.max() for s in scores[::-1]])[::-1][1:], 0)
-        codes, sums = np.zeros(1, np.int64), np.zeros(1)
+        codes, sums, best = np.zeros(1, np.int64), np.zeros(1), 0
         for section, left in zip(scores, rest):
             sums, codes = (sums[:, None] + section).ravel(), (codes[:, None] * WORDS + np.arange(WORDS)).ravel()
             alive = sums + left >= self.bound
             sums, codes = sums[alive], codes[alive]
+        if not len(codes):
+            for section in scores:
+                best = best * WORDS + int(section.argmax())
+            return np.array([best])
         return codes
 
 

@@ -27,6 +27,14 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert (found.kept == (found.vec_id == found.component_id)).all() and not found.kept.all()
 
 
+def test_copies_are_linked_even_if_they_pass_no_filter(spark, monkeypatch):
+    monkeypatch.setattr(cap_filters, "FILTERS_PER_VECTOR", 0.01)
+    vectors = np.random.default_rng(5).normal(size=(40, 32)).tolist()
+    rows = [(i, vectors[i % 40], 1, "x", "y") for i in range(80)]
+    found = cap_filters.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {i: (1, i % 40) for i in range(80)}
+
+
 def test_empty_table(spark):
     assert cap_filters.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
