@@ -13,8 +13,9 @@ compared exactly, in double precision.
 A pair counts at the first filter that both pass, so links are exact for the
 pairs found.  At a cosine of 0.93 over 99 in 100 pairs share a filter.
 
-Defined cases: vectors that are null, zero, of another length than most, or hold null or
-non-finite components have no link, and neither have those without a label;
+Defined cases: vectors that are null, zero, or hold null or non-finite components
+have no link, and neither have those without a label; vectors of different
+lengths are not compared, and each length has codes of its own;
 rows that repeat an id count as separate vectors in ``n_links``; an empty table
 gives an empty result; other columns are ignored.
 """
@@ -81,20 +82,24 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def passed_filters(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """(id, label, vector, filters) of every usable vector."""
-    shared = vectors.sparkSession.sparkContext.broadcast([ProductCode(dimensions, seed) for seed in range(CODES)])
+def passed_filters(vectors: DataFrame, lengths: list[int]) -> DataFrame:
+    """(id, label, vector, filters) of every usable vector of these lengths."""
+    shared = vectors.sparkSession.sparkContext.broadcast({n: [ProductCode(n, seed) for seed in range(CODES)] for n in lengths})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                values = unit_vectors(batch.column(2))
+            sizes = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
+            for n in np.unique(sizes).tolist():
+                if n not in shared.value:
+                    continue
+                part = batch.filter(pa.array(sizes == n))
+                values = unit_vectors(part.column(2))
                 filters = [[] for _ in values]
-                for k, code in enumerate(shared.value):
+                for k, code in enumerate(shared.value[n]):
                     scores = code.section_scores(values)
                     for i, found in enumerate(filters):
                         found.append(code.decode([s[i] for s in scores]) + k * WORDS ** SECTIONS)
-                yield pa.record_batch([*batch.columns, pa.array([np.concatenate(f).astype(np.int32) for f in filters], pa.list_(pa.int32()))],
+                yield pa.record_batch([*part.columns, pa.array([np.concatenate(f).astype(np.int32) for f in filters], pa.list_(pa.int32()))],
                                       ["id", "label", "vector", "filters"])
 
     return vectors.mapInArrow(decode, "id long, label long, vector array<float>, filters array<int>")
@@ -104,7 +109,7 @@ def verified_links(passed: DataFrame, cosine: float) -> DataFrame:
     """(id, root, links): links by filter and pair of blocks, each pair counted once."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["label", "filter", "low", "high"]):
+        for group in sorted_groups(batches, ["label", "length", "filter", "low", "high"]):
             ids, own = group["id"].to_numpy(), group["own"].to_numpy()
             values = unit_vectors(group["vector"])
             linked = values @ values.T >= cosine
@@ -127,9 +132,10 @@ def verified_links(passed: DataFrame, cosine: float) -> DataFrame:
             fresh = linked & (passes @ passes.T == 0)
             yield pa.record_batch([pa.array(ids[some]), pa.array(roots), pa.array(fresh.sum(axis=1))], ["id", "root", "links"])
 
-    rows = passed.withColumn("row", F.monotonically_increasing_id()).withColumn("filter", F.explode("filters"))
-    blocks = pair_blocks(rows, ["label", "filter"], "row", BLOCK_VECTORS)
-    return (blocks.select("label", "filter", "low", "high", "own", "id", "vector", "filters")
+    rows = (passed.withColumn("row", F.monotonically_increasing_id()).withColumn("length", F.size("vector"))
+            .withColumn("filter", F.explode("filters")))
+    blocks = pair_blocks(rows, ["label", "length", "filter"], "row", BLOCK_VECTORS)
+    return (blocks.select("label", "length", "filter", "low", "high", "own", "id", "vector", "filters")
             .mapInArrow(link, "id long, root long, links long"))
 
 
@@ -143,9 +149,9 @@ def near_duplicates(table: DataFrame, cosine: float = 0.93, id_column: str = "ve
     sound = ("label IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < float('infinity'))"
              " AND exists(vector, x -> x != 0)")
     usable = rows.filter(sound)
-    common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common:
-        passed_filters(usable.filter(F.size("vector") == common.n), common.n).write.parquet(f"{folder}/passed")
+    lengths = [row.n for row in usable.groupBy(F.size("vector").alias("n")).count().filter("count > 1").collect()]
+    if lengths:
+        passed_filters(usable, lengths).write.parquet(f"{folder}/passed")
         verified_links(spark.read.parquet(f"{folder}/passed"), cosine).write.parquet(f"{folder}/links")
         links = spark.read.parquet(f"{folder}/links")
         found = (components(links.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct())

@@ -35,6 +35,14 @@ def test_copies_are_linked_even_if_they_pass_no_filter(spark, monkeypatch):
     assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {i: (1, i % 40) for i in range(80)}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    vectors = [rng.normal(size=n).tolist() for n in [32] * 20 + [8] * 5 + [1]]
+    rows = [(i, vectors[i % 26], 1, "x", "y") for i in range(51)]
+    found = cap_filters.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {i: (int(i != 25), i % 26) for i in range(51)}
+
+
 def test_empty_table(spark):
     assert cap_filters.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
