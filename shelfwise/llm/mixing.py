@@ -95,7 +95,7 @@ def slot_schedule(plan: DataFrame) -> DataFrame:
 def shuffled_offsets(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``offset``: the words before a document in its source's shuffled stream."""
     hashed = sizes.withColumn("order", F.xxhash64("id", F.lit(seed))).withColumn("bucket", F.expr(f"pmod(order, {SHUFFLE_BUCKETS})"))
-    in_bucket = Window.partitionBy("source_no", "bucket").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy("source_no", "bucket").orderBy("order", "id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = hashed.groupBy("source_no", "bucket").agg(F.sum("size").alias("n"))
     buckets = buckets.select("source_no", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -110,7 +110,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     """(id, size, source_size, target, taken): the words that the mix takes of each document."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "mix-sizes")
-    docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+    # rows may repeat an id, so each is known by its number, which is fixed once it is stored
+    docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                 word_count(F.col(text_column)).alias("size")).write.parquet(folder)
     sizes = spark.read.parquet(folder)
 
@@ -128,9 +129,9 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
                  "least(offset + size, (block + 1) * source_size div blocks) - greatest(offset, block * source_size div blocks)")))
     # runs of blocks compress so well that their table can look small enough to broadcast
     taken = (parts.join(uses.hint("merge"), ["source_no", "block"])
-             .select("id", "size", "source_size", "target", "source_no", "offset", (F.col("words") * F.col("uses")).alias("taken")))
-    untouched = placed.select("id", "size", "source_size", "target", "source_no", "offset", F.lit(0).cast("long").alias("taken"))
-    return (taken.unionByName(untouched).groupBy("id", "size", "source_size", "target", "source_no", "offset")
+             .select("row", "id", "size", "source_size", "target", (F.col("words") * F.col("uses")).alias("taken")))
+    untouched = placed.select("row", "id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
+    return (taken.unionByName(untouched).groupBy("row", "id", "size", "source_size", "target")
             .agg(F.sum("taken").alias("taken"), F.count("*").alias("n"))
             .select(F.col("id").alias(id_column), "size", "source_size", "target", "taken"))
 

@@ -39,6 +39,12 @@ def test_targets_and_limits(spark):
         assert abs(part.taken.sum() - target) <= 16
 
 
+def test_repeated_rows_without_words_stay_apart(spark):
+    rows = [(1, None, "a", "x", "y"), (1, None, "a", "x", "y"), (1, " ", "a", "x", "y"), (2, "w w", "a", "x", "y"), (2, "w w", "a", "x", "y")]
+    found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((row.doc_id, row["size"]) for row in found) == [(1, 0)] * 3 + [(2, 2)] * 2
+
+
 def test_reruns_agree(spark):
     order = ["doc_id", "size"]
     first = mixing.mix_sources(documents(spark)).toPandas().sort_values(order, ignore_index=True)
