@@ -9,6 +9,11 @@ No piece reaches over a space, so a text's lattice is a chain of its words'.
 A text's n best differ from its best only in the n - 1 words that lose
 least by a change, and are put together from those words' own lists.
 
+The A* search makes these lists, and segments words of ``SHORT`` characters or
+more.  Of all other words only the best segmentation and the loss of the second best
+are needed; a forward and a backward Viterbi pass give both, for many words at
+once, which takes less time than a search for each.
+
 Scores are log probabilities.  A unigram model has them; a byte-pair model
 ranks its pieces, and a rank r stands for a probability in proportion to
 1 / (r + 2), as Zipf's law has it.  Characters without a piece become their
