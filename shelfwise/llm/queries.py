@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cap_filters, language_model, mixing, multiset_hash, ngram_join, repeats, segmentation, token_counts, token_files, toxicity
+from shelfwise.llm import cap_filters, language_model, main_text, mixing, multiset_hash, ngram_join, repeats, segmentation, token_counts, token_files, toxicity
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and markup."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
