@@ -194,8 +194,11 @@ def learn_weights(pages: DataFrame, html_column: str = "html", labelled: int = L
                                pa.array([inside for _, inside in total], pa.bool_()),
                                pa.array(list(total.values()), pa.int64())], ["token", "inside", "n"])
 
-    page = F.col(html_column)
-    sample = pages.filter(page.rlike("(?i)<(article|main)[ >]")).select(page).orderBy(F.xxhash64(page)).limit(labelled)
+    marked = pages.filter(F.col(html_column).rlike("(?i)<(article|main)[ >]"))
+    draw = F.xxhash64(*pages.columns)
+    # only the drawn numbers are sorted, not the pages
+    last = marked.select(draw.alias("draw")).orderBy("draw").limit(labelled).agg(F.max("draw")).first()[0]
+    sample = marked.filter(draw <= F.lit(last)).select(html_column)
     rows = (sample.mapInArrow(count, "token string, inside boolean, n long").groupBy("token")
             .agg(F.sum(F.expr("if(inside, n, 0)")).alias("inside"), F.sum(F.expr("if(inside, 0, n)")).alias("outside")).collect())
     # what is taken for granted where no page tells otherwise
