@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cap_filters, language_model, main_text, mixing, multiset_hash, ngram_join, repeats, segmentation, token_counts, token_files, toxicity
+from shelfwise.llm import cap_filters, conversation_tree, language_model, main_text, mixing, multiset_hash, ngram_join, repeats, segmentation, token_counts, token_files, toxicity
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of shared beginnings of all conversations, after giving them common heads."""
+    turns = conversation_tree.hashed_turns(read_table(spark, data_dir, "conversations"))
+    return conversation_tree.prefix_tree(conversation_tree.with_shared_heads(turns))
