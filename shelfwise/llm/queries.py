@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import cap_filters, conversation_tree, language_model, main_text, mixing, multiset_hash, ngram_join, repeats, segmentation, token_counts, token_files, toxicity
+from shelfwise.llm import cap_filters, conversation_tree, language_model, main_text, mixing, multiset_hash, ngram_join, repeats, segmentation, token_alignment, token_counts, token_files, toxicity
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree of shared beginnings of all conversations, after giving them common heads."""
     turns = conversation_tree.hashed_turns(read_table(spark, data_dir, "conversations"))
     return conversation_tree.prefix_tree(conversation_tree.with_shared_heads(turns))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))
