@@ -20,14 +20,18 @@ result; a text of any length is aligned whole; other columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from array import array
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,12 +39,13 @@ from tokenizers import Tokenizer
 from shelfwise.session import new_work_dir
 
 MARK = "▁"
-KEPT_WORDS = 400_000
-KEPT_LENGTH = 100  # longer words are aligned anew each time
+KEPT_CHARACTERS = 5_000_000  # of words that a worker keeps
 
 WORD = re.compile(r"\s*\S+|\s+")
 # Characters that Python counts as white space and the byte-level tokenizer doesn't.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
+# How a byte-level tokenizer cuts texts before it joins bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -65,6 +70,21 @@ def piece_entries(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for piece in pieces]
 
 
+def ordinary_encoder(path: str) -> Callable[[str], list[int]]:
+    """Encode without special tokens: by ranks, which is faster, where ids follow the order of the merges."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    merged = [vocabulary["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in merges]
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    if merged == list(range(256, 256 + len(merges))) and not spec["normalizer"] and spec["pre_tokenizer"] == plain:
+        ranks = {entry: k for k, entry in enumerate(byte_entries(tokenizer)[:256 + len(merges)])}
+        return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def possible_pairs(first: list[bytes], second: list[bytes]) -> np.ndarray:
     """Sorted codes (first id * size of second + second id) of all ids that can end together."""
     by_bytes = [defaultdict(list), defaultdict(list)]
@@ -84,6 +104,9 @@ def leaf_groups(first: list[int], second: list[int]) -> list[tuple[int, int, int
     groups, open_parts = [], [(0, len(first), 0, len(second))]
     while open_parts:
         a0, a1, b0, b1 = open_parts.pop()
+        if a1 - a0 == 1 or b1 - b0 == 1:
+            groups.append((a0, a1, b0, b1))
+            continue
         middle = (a0 + a1 - 1) // 2
         # the cuts inside this part, those nearest to its middle first
         for step in range(a1 - a0):
@@ -99,14 +122,17 @@ def leaf_groups(first: list[int], second: list[int]) -> list[tuple[int, int, int
 
 
 class WordAlignments(dict):
-    """Rows of aligned words, by word; what a row holds stands in arrays."""
+    """Rows of aligned words, by word; what a row holds stands in lists and arrays.
+
+    Row -1 is a word that its tokens don't spell, row -2 one that only its whole text can tell.
+    """
 
     def __init__(self, byte_path: str, piece_path: str, codes: np.ndarray):
         super().__init__()
-        self.tokenizer, self.codes = Tokenizer.from_file(byte_path), codes
-        self.tokenizer.encode_special_tokens = True
+        self.encode, self.codes = ordinary_encoder(byte_path), codes
         self.model = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.entries = byte_entries(self.tokenizer), piece_entries(self.model)
+        self.entries = byte_entries(Tokenizer.from_file(byte_path)), piece_entries(self.model)
+        self.sizes = [list(map(len, entries)) for entries in self.entries]
         pieces = [self.model.id_to_piece(k).replace(MARK, " ") for k in range(self.model.get_piece_size())]
         # white space that a piece joins to what stands before it: only whole texts can be encoded then
         joined = {space for piece in pieces for space in re.findall(r"(?<=\S)\s", piece)}
@@ -116,68 +142,70 @@ class WordAlignments(dict):
 
     def reset(self) -> None:
         self.clear()
+        self.characters = 0
         self.groups: list[str] = []
-        self.numbers: list[tuple[int, int, int, int]] = []  # tokens of both sides, links, first link
-        self.links: list[int] = []
-        self.arrays = np.zeros((0, 4), np.int64), np.zeros(0, np.int32)
+        self.numbers = array("q")  # per row: tokens of both sides, links, first link
+        self.links = array("i")
 
     def align(self, text: str, first: list[int], second: list[int]) -> tuple[str, list[int]] | None:
-        """Groups as text and linked pairs; None if the tokens don't spell the text."""
-        parts = [[entries[k] for k in ids] for entries, ids in zip(self.entries, (first, second))]
-        if any(b"".join(part) != text.encode() for part in parts):
+        """Groups as text and codes of linked ids; None if the tokens don't spell the text."""
+        spelt, (left, right) = text.encode(), self.entries
+        if b"".join([left[k] for k in first]) != spelt or b"".join([right[k] for k in second]) != spelt:
             return None
-        ends = [np.cumsum(list(map(len, part))).tolist() for part in parts]
-        found = leaf_groups(*ends)
-        said = ";".join(",".join(map(str, first[a0:a1])) + "|" + ",".join(map(str, second[b0:b1])) for a0, a1, b0, b1 in found)
-        codes = [first[a1 - 1] * len(self.entries[1]) + second[b1 - 1] for _, a1, _, b1 in found]
-        return said, np.searchsorted(self.codes, codes).tolist()
-
-    def pieces(self, word: str) -> list[int] | None:
-        """Ids of a word within a text; None if only the whole text can tell."""
-        if word[0] == " ":
-            return self.model.encode(word[1:]) or [self.mark]
-        ids = self.model.encode(word)
-        return ids[1:] if ids[0] == self.mark else None
-
-    def __missing__(self, word: str) -> int:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        pieces = self.pieces(word)
-        found = self.align(word, ids, pieces) if pieces is not None else None
-        row = -2 if pieces is None else -1
-        if found:
-            row = len(self.groups)
-            self.groups.append(found[0])
-            self.numbers.append((len(ids), len(pieces), len(found[1]), len(self.links)))
-            self.links += found[1]
-        if len(word) <= KEPT_LENGTH:
-            self[word] = row
-        return row
+        said, codes, size = [], [], len(right)
+        names = [str(k) for k in first], [str(k) for k in second]
+        ends = [list(accumulate([sizes[k] for k in ids])) for sizes, ids in zip(self.sizes, (first, second))]
+        for a0, a1, b0, b1 in leaf_groups(*ends):
+            said.append(",".join(names[0][a0:a1]) + "|" + ",".join(names[1][b0:b1]))
+            codes.append(first[a1 - 1] * size + second[b1 - 1])
+        return ";".join(said), codes
+
+    def learn(self, words: list[str]) -> None:
+        """Align new words."""
+        codes: list[int] = []
+        before = len(self.links)
+        # a word after a space stands as at the start of a text
+        spelt = self.model.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
+        for word, pieces in zip(words, spelt):
+            if word == " ":
+                pieces = [self.mark]
+            elif word[0] != " ":
+                if pieces[0] != self.mark:
+                    self[word] = -2
+                    continue
+                pieces = pieces[1:]
+            ids = self.encode(word)
+            found = self.align(word, ids, pieces)
+            self[word] = len(self.groups) if found else -1
+            if found:
+                self.groups.append(found[0])
+                self.numbers.extend((len(ids), len(pieces), len(found[1]), before + len(codes)))
+                codes += found[1]
+        self.links.frombytes(np.searchsorted(self.codes, codes).astype(np.int32).tobytes())
+        self.characters += sum(map(len, words))
 
     def document(self, text: str) -> tuple[int, int, str, np.ndarray] | None:
         """Tokens of both sides, groups as text and linked pairs of a whole text; None without tokens."""
         if not text:
             return None
-        if len(self.groups) > KEPT_WORDS:
-            self.reset()
-        whole = " " + text
-        rows = [-2]
+        whole, rows = " " + text, [-2]
         if not self.whole_only.search(text):
-            rows = list(map(self.__getitem__, WORD.findall(whole)))
+            if self.characters > KEPT_CHARACTERS:
+                self.reset()
+            words = WORD.findall(whole)
+            if new := [word for word in dict.fromkeys(words) if word not in self]:
+                self.learn(new)
+            rows = list(map(self.__getitem__, words))
         lowest = min(rows)
         if lowest == -2:
-            ids, pieces = self.tokenizer.encode(whole, add_special_tokens=False).ids, self.model.encode(text)
+            ids, pieces = self.encode(whole), self.model.encode(text)
             found = self.align(whole, ids, pieces)
-            return found and (len(ids), len(pieces), found[0], np.array(found[1], np.int32))
+            return found and (len(ids), len(pieces), found[0], np.searchsorted(self.codes, found[1]))
         if lowest < 0:
             return None
-        if max(rows) >= len(self.arrays[0]):  # words are new since the arrays were made
-            old, links = self.arrays
-            self.arrays = (np.concatenate((old, np.array(self.numbers[len(old):], np.int64))),
-                           np.concatenate((links, np.array(self.links[len(links):], np.int32))))
-        numbers, links = self.arrays
-        first, second, counts, starts = numbers[rows].T
+        first, second, counts, starts = np.frombuffer(self.numbers, np.int64).reshape(-1, 4)[rows].T
         at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return int(first.sum()), int(second.sum()), ";".join(map(self.groups.__getitem__, rows)), links[at]
+        return int(first.sum()), int(second.sum()), ";".join(map(self.groups.__getitem__, rows)), np.frombuffer(self.links, np.int32)[at]
 
 
 def align_tokenizers(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
