@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (evaluate, factorization as fz, model as mf, prepare, profiling,
-                                 ranking, recommend, split)
+from shelfwise.operators import (evaluate, factorization as fz, held_out, model as mf, prepare, profiling,
+                                 ranking, recommend, split, tuning)
+from shelfwise.plans.ranking import USER_HOLDOUT_SPLIT_SQL
 from shelfwise.session import new_work_dir
 from shelfwise.sources.files import write_result
 from shelfwise.sources.tables import Tables
@@ -117,3 +118,43 @@ def recommendation_run(spark: SparkSession, data_dir: str, rank: int = DEFAULT_R
     recs = recommend.recommend_for_user(filtered, model, catalog, demo, 10, g)
     write_result(recs, f"{out}/recommendations")
     return result
+
+
+def held_out_top_ten(spark: SparkSession, data_dir: str, rank: int = DEFAULT_RANK,
+                     epochs: int = DEFAULT_EPOCHS) -> DataFrame:
+    """Quality of top-ten lists of all books on held-out ratings, by popularity and by the factor model.
+
+    Writes the fitted model and both lists of every reader.
+    """
+    train, test = _split(spark, data_dir)
+    out = new_work_dir(spark, "held_out_lists")
+    mf.save_model(fz.fit_biased_mf(train, rank, epochs, DEFAULT_REG), f"{out}/model")
+    readers = train.select("user_id").union(test.select("user_id")).distinct()
+    held_out.popularity_lists(train, readers).write.parquet(f"{out}/popularity")
+    held_out.model_lists(train, readers, mf.read_model(spark, f"{out}/model")).write.parquet(f"{out}/mf")
+    held_out.relevant_books(train, test).write.parquet(f"{out}/relevant")
+    relevant = spark.read.parquet(f"{out}/relevant")
+    rows = [held_out.list_quality(spark.read.parquet(f"{out}/{name}"), relevant).select(F.lit(name).alias("model"), "*")
+            for name in ("popularity", "mf")]
+    return rows[0].unionByName(rows[1])
+
+
+# the row of the popularity lists; the model's depends on its random start
+HELD_OUT_POPULARITY_SQL = f"""WITH sides AS ({USER_HOLDOUT_SPLIT_SQL}),
+train AS (SELECT * FROM sides WHERE side = 'train'),
+seen AS (SELECT DISTINCT user_id, isbn FROM train),
+relevant AS (SELECT DISTINCT user_id, isbn FROM sides WHERE side = 'test' AND rating >= 7 EXCEPT SELECT * FROM seen),
+scores AS (SELECT isbn, avg(rating) * ln(1 + count(*)) AS score FROM train GROUP BY isbn HAVING count(*) >= 20),
+lists AS (SELECT u.user_id, s.isbn FROM (SELECT DISTINCT user_id FROM relevant) u CROSS JOIN scores s
+          ANTI JOIN seen ON seen.user_id = u.user_id AND seen.isbn = s.isbn
+          QUALIFY row_number() OVER (PARTITION BY u.user_id ORDER BY s.score DESC, s.isbn) <= 10),
+per_reader AS (SELECT r.user_id, count(l.isbn) AS hits, count(*) AS relevant
+               FROM relevant r LEFT JOIN lists l ON l.user_id = r.user_id AND l.isbn = r.isbn GROUP BY r.user_id)
+SELECT 'popularity' AS model, count(*) AS n_readers, coalesce(avg(hits / 10), 0) AS precision,
+       coalesce(avg(hits / relevant), 0) AS recall, coalesce(avg(CAST(hits > 0 AS INTEGER)), 0) AS hit_rate FROM per_reader"""
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of every size and regularization, and the test error of the best, which is saved."""
+    train, test = _split(spark, data_dir)
+    return tuning.tune_factor_model(train, test, new_work_dir(spark, "tuned_model"))[0]
