@@ -55,8 +55,9 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and MAE of the global mean, the book mean and the factor model."""
     train, test = _split(spark, data_dir)
     global_mean, book_mean = fz.mean_predictors(train, test)
-    model = fz.fit_biased_mf(train, DEFAULT_RANK, DEFAULT_EPOCHS, DEFAULT_REG)
-    scored = mf.predict(test, model)
+    path = new_work_dir(spark, "compared_model")
+    mf.save_model(fz.fit_biased_mf(train, DEFAULT_RANK, DEFAULT_EPOCHS, DEFAULT_REG), path)
+    scored = mf.predict(test, mf.read_model(spark, path))
     parts = [evaluate.rating_errors(df).select(F.lit(name).alias("model"), "rmse", "mae")
              for name, df in (("global_mean", global_mean), ("book_mean", book_mean), ("mf", scored))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -1,4 +1,4 @@
-"""Whole rating files, whatever their separator."""
+"""Whole rating files, whatever their separator; a large file is read by several tasks."""
 
 from __future__ import annotations
 
@@ -19,14 +19,19 @@ def read_rating_files(spark: SparkSession, folder: str) -> DataFrame:
     semicolon.  Lines with more than three fields are dropped, even if the further
     ones are empty, and so are rows without a reader, a book or a number as rating.
     """
-    lines = (spark.read.format("binaryFile").load(folder)
-             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                     F.split(F.decode("content", "ISO-8859-1"), "\r\n|\r|\n").alias("lines"))
-             .withColumn("lines", F.filter("lines", lambda line: strip_space(line) != ""))
-             .withColumn("header", F.regexp_replace(F.get("lines", F.lit(0)), '"[^"]*("|$)', ""))
-             .select("file_name", "header", F.explode(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))).alias("line")))
-    fields = (F.when(F.contains("header", F.lit(",")), quote_aware_fields("line", ","))
-              .when(F.contains("header", F.lit(";")), quote_aware_fields("line", ";"))
+    # lines end at CR, LF or both; where a line stands: its part of the file, then its number in reading order
+    place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("row"))
+    lines = (spark.read.text(folder)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), place.alias("place"),
+                     F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"))
+             .where(strip_space("line") != ""))
+    first = F.regexp_replace(F.min_by("line", "place"), '"[^"]*("|$)', "")
+    separator = F.when(F.contains(first, F.lit(",")), ",").when(F.contains(first, F.lit(";")), ";")
+    # one short row per file, of which Spark's driver lists all anyway
+    headers = F.broadcast(lines.groupBy("path").agg(F.min("place").alias("header"), separator.alias("separator")))
+    lines = lines.join(headers, "path").where("place != header")
+    fields = (F.when(F.col("separator") == ",", quote_aware_fields("line", ","))
+              .when(F.col("separator") == ";", quote_aware_fields("line", ";"))
               .otherwise(F.split("line", ";", -1)))
     field = lambda number: clean_text(F.get("fields", F.lit(number)))
     return (lines.select("file_name", fields.alias("fields")).where(F.size("fields") <= FIELDS)
