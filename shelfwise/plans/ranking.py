@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.functions.text import clean_text
-from shelfwise.operators import ranking, split
+from shelfwise.operators import ranking, split, together
 from shelfwise.plans.ratings import RatingInputs
 from shelfwise.plans.sql import CLEANED_CTE, DEMO_CTE, FILTERED_CATALOG_CTE, FILTERED_CTE, clean_sql
 from shelfwise.session import new_work_dir
@@ -180,3 +181,12 @@ SELECT CAST(sum(tr) AS BIGINT) AS train_rows, CAST(sum(te) AS BIGINT) AS test_ro
        count(*) FILTER (WHERE tr > 0) AS train_users, count(*) FILTER (WHERE te > 0) AS test_users,
        count(*) FILTER (WHERE tr > 0 AND te > 0) AS both_users
 FROM per"""
+
+
+def books_rated_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules 'who likes these books also likes that one'; the frequent sets behind them are written."""
+    liked = RatingInputs(spark, data_dir).filtered.where(F.col("rating") >= 7)
+    sets, readers = together.frequent_sets(liked)
+    path = new_work_dir(spark, "frequent_sets")
+    sets.write.parquet(path)
+    return together.association_rules(spark.read.parquet(path), readers)

@@ -52,3 +52,17 @@ def test_each_event_counts_once(spark, tmp_path, rounds, monkeypatch, every):
         ratings.setdefault(row[2].strip(' "'), []).append(row[3])
     found = {row.isbn: (row.rating_count, row.avg_rating) for row in rating_events.current_item_stats(spark, f"{tmp_path}/stats").collect()}
     assert found == {isbn: (len(r), pytest.approx(sum(r) / len(r))) for isbn, r in ratings.items()}
+
+
+@pytest.mark.parametrize("every", [2, 16])
+def test_sessions_equal_those_of_all_events_at_once(spark, tmp_path, rounds, monkeypatch, every):
+    monkeypatch.setattr(rating_events, "SUMMARY_EVERY", every)
+    day = timedelta(days=1)
+    at = lambda number, user, days, rating=5, loaded=0: (number, user, "b", rating, None if days is None else START + days * day, START + loaded * day, "web")
+    # one day apart is one session; event 205 comes late and joins two, 206 extends one, 207 has no date
+    late = [[at(200, 1, 0), at(201, 1, 1, 0), at(202, 1, 2.5), at(203, 1, 4.4), at(204, None, 0)], [at(201, 1, 1, 0), at(205, 1, 3.45, 0, 3)],
+            [at(206, 1, -0.5, 7, 9), at(207, 1, None, 5, 9), at(208, 8, 3, 5, 9)]]
+    monkeypatch.setattr("test_streams.BATCHES", late)
+    rounds(lambda events: rating_events.start_reader_sessions(events, f"{tmp_path}/events", f"{tmp_path}/sessions", f"{tmp_path}/checkpoint"))
+    found = sorted(map(tuple, rating_events.current_sessions(spark, f"{tmp_path}/sessions").collect()))
+    assert found == [(1, START - 0.5 * day, START + day, 3, 2), (1, START + 2.5 * day, START + 4.4 * day, 3, 2), (8, START + 3 * day, START + 3 * day, 1, 1)]
