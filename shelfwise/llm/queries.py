@@ -71,7 +71,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best segmentations of every document into pieces, and its round trip."""
+    """Every document's piece ids, three alternative segmentations, and its round trip."""
     return segmentation.segment_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 

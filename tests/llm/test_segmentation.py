@@ -1,5 +1,7 @@
 import os
+from itertools import islice
 
+import numpy as np
 import pytest
 
 from shelfwise.llm import queries, segmentation
@@ -27,16 +29,34 @@ def test_words_equal_brute_force(segmenter):
     for word in ("there", "onwhingin", "a", "", "été\U0001f600", "x  y"):
         marked = MARK + word.replace(" ", MARK)
         expected = every_score(segmenter, marked)
-        found = segmenter.best(marked, 6)
+        found = list(islice(segmenter.search(marked), 6))
         assert [score for score, _ in found] == pytest.approx(expected[:6])
         assert all(segmenter.decode(ids) == word for _, ids in found)
         assert len({tuple(ids) for _, ids in found}) == len(found)
 
 
+def every_segmentation(segmenter, word):
+    """All segmentations of a word as lists of ids, by trying every first piece."""
+    def from_(start):
+        if start == len(word):
+            return [[]]
+        return [[*ids, *rest] for end in range(start + 1, len(word) + 1)
+                for first, _, ids in segmenter.edges(word)[end] if first == start for rest in from_(end)]
+    return from_(0)
+
+
 def test_texts_equal_brute_force(segmenter):
-    for text in ("on the hill", " at", "go "):
-        marked = MARK + text.replace(" ", MARK)
-        assert segmenter.summary(text, 5)[1] == pytest.approx(every_score(segmenter, marked)[:5])
+    for text in ("on the hill", " at", "go ", "a b", "in", "été \U0001f600 x"):
+        texts = [[]]
+        for word in segmentation.split_words(text):
+            own = segmenter.model.encode(word) or [segmenter.ids[MARK]]
+            options = every_segmentation(segmenter, MARK + word.replace(" ", MARK))
+            texts = [[*before, (ids != own, score_of(segmenter, own) - score_of(segmenter, ids), ids)] for before in texts for ids in options]
+        expected = sorted((sum(change for change, _, _ in option), sum(loss for _, loss, _ in option)) for option in texts)[:5]
+        (found, scores, same), = segmenter.segment([text], 5)
+        assert same and np.frombuffer(found[0], np.int32).tolist() == segmenter.model.encode(text)
+        assert [scores[0] - score for score in scores] == pytest.approx([loss for _, loss in expected])
+        assert len(set(found)) == len(found)
 
 
 def score_of(segmenter, ids):
@@ -50,7 +70,7 @@ def test_job_returns_the_pieces_of_every_segmentation(spark, segmenter, tmp_path
     for row in queries.document_segmentations(spark, str(tmp_path)).collect():
         found, text = [row.ids, *row.other_ids], texts[row.doc_id] or ""
         assert len(found) == len(row.scores) == len({tuple(ids) for ids in found})
-        assert [score_of(segmenter, ids) for ids in found] == pytest.approx(row.scores)
+        assert [score_of(segmenter, ids) for ids in found] == pytest.approx(row.scores) and row.ids == segmenter.model.encode(text)
         assert all(segmenter.decode(ids) == text for ids in found)
         assert len(found) == (4 if len(text) > 1 else len(every_score(segmenter, MARK + text)) if text else 1)
 
@@ -59,16 +79,26 @@ def test_rows(spark, segmenter):
     texts = [None, "", " ", "same text", "same text", "tab\there\n\nand 日本 \x00", "long " * 5000, "y" * 3000]
     docs = spark.createDataFrame([(i // 2, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(3)
     found = segmentation.segment_texts(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").collect()
-    assert len(found) == len(texts) and all(row.round_trip and row.scores == sorted(row.scores, reverse=True) for row in found)
-    assert sorted(row.ids for row in found) == sorted(segmenter.encode(t or "") for t in texts)
-    assert all(row.n_pieces == len(row.ids) for row in found)
-    assert all(segmenter.decode(segmenter.encode(t)) == t for t in texts if t)
+    assert len(found) == len(texts) and all(row.round_trip and row.n_pieces == len(row.ids) for row in found)
+    assert sorted(row.ids for row in found) == sorted(segmenter.model.encode(t or "") for t in texts)
     assert segmentation.segment_texts(docs.limit(0), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").count() == 0
 
 
-def test_words_at_once_equal_one_by_one(segmenter):
-    words = ["there", "x  y", "", "été\U0001f600", "a.\nB", MARK, "tab\t\x00", "日本", "on" * 40]
-    for word, found in zip(words, segmenter.lattices(words)):
-        score, loss, ids, same = segmentation.Segmenter.__missing__(segmenter, word)
-        assert found[:2] == pytest.approx((score, loss))
-        assert len(found[2]) == len(ids) and found[3] == same == (word != MARK)
+def test_ids_equal_the_librarys_on_whole_documents(spark, segmenter):
+    rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet").select("doc_id", "text")
+    found = segmentation.segment_texts(rows, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").select("doc_id", "ids", "round_trip").collect()
+    texts = {row.doc_id: row.text or "" for row in rows.collect()}
+    assert len(found) == len(texts) and all(row.ids == segmenter.model.encode(texts[row.doc_id]) and row.round_trip for row in found)
+
+
+def test_text_with_the_mark_itself(segmenter):
+    text = f"a{MARK} b {MARK}"
+    (found, _, same), = segmenter.segment([text], 2)
+    assert np.frombuffer(found[0], np.int32).tolist() == segmenter.model.encode(text) and not same
+
+
+def test_words_do_not_depend_on_their_company(segmenter):
+    words = ["there", "x  y", "", "été\U0001f600", "a.\nB", "tab\t\x00", "日本", "on" * 40, "ing" * 30_000]
+    together = segmenter.losses(words, np.array([k for word in words for k in segmenter.model.encode(word) or [segmenter.ids[MARK]]]))
+    for word, loss in zip(words, together):
+        assert segmenter.losses([word], np.array(segmenter.model.encode(word) or [segmenter.ids[MARK]])) == loss
