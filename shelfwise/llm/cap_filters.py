@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.groups import components, local_roots, pair_blocks, sorted_groups
+from shelfwise.llm.shared import share
 from shelfwise.session import new_work_dir
 
 CODES = 4
@@ -84,18 +85,19 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def passed_filters(vectors: DataFrame, lengths: list[int]) -> DataFrame:
     """(id, label, vector, filters) of every usable vector of these lengths."""
-    shared = vectors.sparkSession.sparkContext.broadcast({n: [ProductCode(n, seed) for seed in range(CODES)] for n in lengths})
+    shared = share(vectors.sparkSession, {n: [ProductCode(n, seed) for seed in range(CODES)] for n in lengths})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = shared()
         for batch in batches:
             sizes = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
             for n in np.unique(sizes).tolist():
-                if n not in shared.value:
+                if n not in codes:
                     continue
                 part = batch.filter(pa.array(sizes == n))
                 values = unit_vectors(part.column(2))
                 filters = [[] for _ in values]
-                for k, code in enumerate(shared.value[n]):
+                for k, code in enumerate(codes[n]):
                     scores = code.section_scores(values)
                     for i, found in enumerate(filters):
                         found.append(code.decode([s[i] for s in scores]) + k * WORDS ** SECTIONS)

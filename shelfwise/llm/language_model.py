@@ -144,7 +144,7 @@ def broadcast_parts(counted: DataFrame, fragments: int, filter_bytes: int) -> li
         lengths[[row.fragment + 1 for row in rows]] = [len(row.bits) for row in rows]
         bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
         # one more of each, so that neither known nor unknown words are impossible
-        return context.broadcast(CountFilter(bits, np.cumsum(lengths), total, (singles + 1) / (total + 2)))
+        return context.broadcast((bits, np.cumsum(lengths), total, (singles + 1) / (total + 2)))  # executors may lack the class
 
     return [part(low, high) for low, high in zip([0, *ends], [*ends, fragments])]
 
@@ -153,7 +153,7 @@ def held_in_turn(parts: list[Broadcast]) -> Iterator[CountFilter]:
     """A single part stays in memory; of several, each is read from the worker's disk when its turn comes."""
     for part in parts:
         path = getattr(part, "_path", None)  # ``value`` would keep every part; encrypted ones have no path
-        yield part.value if len(parts) == 1 or path is None else part.load_from_path(path)
+        yield CountFilter(*(part.value if len(parts) == 1 or path is None else part.load_from_path(path)))
 
 
 def token_runs(batches: Iterator[pa.RecordBatch], columns: int, most: int = FLUSH_TOKENS) -> Iterator[tuple]:

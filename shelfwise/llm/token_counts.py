@@ -22,6 +22,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.shared import share
+
 FREQUENT_WORDS = 50_000
 CACHE_ENTRIES = 1_000_000
 MARK = "▁"
@@ -90,11 +92,10 @@ def count_tokens(docs: DataFrame, model_path: str, max_tokens: int = 4096, id_co
     """(id, n_bytes, n_tokens, over_limit) of every text, as the model's library counts them."""
     encoder = WordLengths(model_path, {})
     table = {word: encoder[word] for word in frequent_words(docs, text_column, frequent)}
-    # a broadcast value lives as long as its worker, so tasks share the second tier too
-    shared = docs.sparkSession.sparkContext.broadcast(WordLengths(model_path, table))
+    shared = share(docs.sparkSession, WordLengths(model_path, table))  # tasks share the second tier too
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = shared.value
+        lengths = shared()
         for batch in batches:
             texts = batch.column(1)
             tokens = pa.array([lengths.count(text.as_py() or "") for text in texts], pa.int64())

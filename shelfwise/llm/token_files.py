@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from shelfwise.llm.shared import share
 from tokenizers import Tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -168,11 +170,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     Writes ``*.arrow`` token files and a Parquet ``index`` of (id, file, first
     position in the file, n_tokens); every document ends with ``end_id``.
     """
-    # a broadcast value lives as long as its worker, so tasks share its cache
-    shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(tokenizer_path))
+    shared = share(docs.sparkSession, PieceEncoder(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = shared.value, None
+        encoder, writer = shared(), None
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             writer = writer or SequenceWriter(folder, encoder.dtype, length)
