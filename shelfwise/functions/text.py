@@ -83,3 +83,20 @@ def quote_aware_fields(c, sep: str = ";") -> Column:
 def naive_fields(c) -> Column:
     """Split on every ';', ignoring quotes."""
     return F.split(_col(c), ";", -1)
+
+
+def book_number(c) -> Column:
+    """An ISBN as its ten characters, however it was typed.
+
+    Quotes, hyphens and white space go, a to z become upper case, and a valid
+    13-digit number that starts with 978 becomes its 10-digit form.  Any other text
+    stays as it then is; empty is null.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    bare = F.translate(_col(c), letters + '"-' + WHITE_SPACE, letters.upper())
+    digit = lambda place: F.substring(bare, place, 1).try_cast("int")
+    long_sum = sum((digit(place) * (1 if place % 2 else 3) for place in range(2, 14)), digit(1))
+    short_sum = sum((digit(place + 3) * place for place in range(2, 10)), digit(4))
+    last = F.substring(F.lit("0123456789X"), short_sum % 11 + 1, F.lit(1))
+    valid = bare.rlike("^978[0-9]{10}$") & (long_sum % 10 == 0)
+    return F.when(valid, F.concat(F.substring(bare, 4, 9), last)).when(bare != "", bare)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.operators import current
 from shelfwise.plans.sql import clean_sql, year_sql
 from shelfwise.session import new_work_dir
 from shelfwise.sources import drops
@@ -59,6 +61,44 @@ READ_RATING_DROPS_SQL = f"""WITH {RATING_LINES_CTE}
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, user_id, isbn, rating FROM outcome WHERE reason IS NULL"""
 
 
+def refresh_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings table merged with the delivered ratings: each reader's latest of each book, written as a table."""
+    tables, folder = Tables(spark, data_dir), new_work_dir(spark, "refreshed_ratings")
+    own = (tables.book_ratings.select("event_id", "user_id", "isbn", "rating", "rated_at", "loaded_at").distinct()
+           .select("user_id", "isbn", F.col("rating").cast("double").alias("rating"), F.coalesce("rated_at", "loaded_at").alias("rated_at"),
+                   F.lit(1).alias("own"), F.col("event_id").alias("id")))
+    # the parser hands the file's name through, so it can carry when the line came
+    lines = tables.rating_file_lines.withColumn("file_name", F.struct("received_at", "line_id"))
+    delivered = drops.accepted_ratings(drops.parse_rating_lines(lines)).select(
+        "user_id", "isbn", "rating", F.col("file_name.received_at").alias("rated_at"), F.lit(0).alias("own"), F.col("file_name.line_id").alias("id"))
+    current.current_ratings(own.unionByName(delivered), ("rated_at", "own", "id")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+REFRESH_RATINGS_SQL = f"""WITH {RATING_LINES_CTE.replace("file_name", "line_id")},
+every AS (
+  SELECT user_id, isbn, CAST(rating AS DOUBLE) AS rating, coalesce(rated_at, loaded_at) AS rated_at, 1 AS own, event_id AS id
+  FROM (SELECT DISTINCT event_id, user_id, isbn, rating, rated_at, loaded_at FROM book_ratings)
+  UNION ALL
+  SELECT o.user_id, o.isbn, o.rating, l.received_at, 0, o.line_id FROM outcome o JOIN rating_file_lines l ON l.line_id = o.line_id
+  WHERE o.reason IS NULL
+),
+bare AS (SELECT * REPLACE (translate(regexp_replace(isbn, '["\\s-]', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS isbn)
+         FROM every),
+named AS (
+  SELECT * REPLACE (CASE
+    WHEN regexp_matches(isbn, '^978[0-9]{{10}}$')
+         AND list_sum([TRY_CAST(substr(isbn, i, 1) AS INTEGER) * (CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END) for i in range(1, 14)]) % 10 = 0
+    THEN substr(isbn, 4, 9) || substr('0123456789X',
+         CAST(list_sum([TRY_CAST(substr(isbn, i + 3, 1) AS INTEGER) * i for i in range(1, 10)]) % 11 AS INTEGER) + 1, 1)
+    ELSE nullif(isbn, '') END AS isbn)
+  FROM bare
+)
+SELECT user_id, isbn, rating, rated_at, count(*) OVER (PARTITION BY user_id, isbn) AS n_ratings
+FROM named WHERE user_id IS NOT NULL AND isbn IS NOT NULL AND rating > 0
+QUALIFY row_number() OVER (PARTITION BY user_id, isbn ORDER BY rated_at DESC, own DESC, id DESC) = 1"""
+
+
 def rating_drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating-drop lines the loader rejects, with field count and reason."""
     return drops.rejected_ratings(_rating_lines(spark, data_dir))
