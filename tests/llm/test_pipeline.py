@@ -5,6 +5,23 @@ import corpus_pipeline
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def test_stages_keep_columns_named_like_their_results(spark, tmp_path):
+    """Made-up texts without insults; two share a passage."""
+    rng = random.Random(7)
+    words = lambda n: " ".join("".join(rng.choice("abdeilnorst") for _ in range(rng.randrange(2, 7))) for _ in range(n))
+    passage = words(60)
+    rows = [(i, words(40) + (passage if i < 2 else ""), "en", "s1", 0, 7.5, f"k{i}", -i, "r") for i in range(6)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", score double, kept string, n_spans long, rejected string")
+    spark.createDataFrame([(i, 0) for i in range(6)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    found = sorted(docs.collect())
+    assert docs.columns[5:] == ["score", "kept", "n_spans", "rejected"] and [tuple(row[5:]) for row in found] == [row[5:] for row in rows]
+    assert all(passage[10:100] not in row.text for row in found)
+    assert [row.n_chars for row in found] == [len(row.text) if row.doc_id < 2 else 0 for row in found]
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     """Made-up texts: "grobnik" is the insult, and every third text ends in one long passage."""
     rng = random.Random(6)
