@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  All but the last
-keep the columns of ``documents``.
+keep the columns of ``documents``, also further ones, whatever their names.
+
+Null and empty texts pass all stages; repeated rows stay; very long texts are taken whole.
 """
 
 from __future__ import annotations
@@ -19,7 +21,11 @@ from shelfwise.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter("NOT rejected").select(*docs.columns)
+    # numbered, so that no column has the name of a result
+    text, lang = (f"c{docs.columns.index(name)}" for name in ("text", "lang"))
+    numbered = docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])
+    scored = toxicity.score_toxicity(numbered, model, text_column=text, lang_column=lang)
+    return scored.filter("NOT rejected").select(*numbered.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,12 +37,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without passages that recur; a document made up of such passages goes."""
-    kept = repeats.without_repeats(docs).select("doc_id", "n_spans", F.when(F.col("n_spans") > 0, F.col("kept")).alias("kept"))
+    found = repeats.without_repeats(docs.select("doc_id", "text"))
+    found = found.select("doc_id", "n_spans", F.when(F.col("n_spans") > 0, F.col("kept")).alias("kept"))
+    cut = F.col("found.n_spans") > 0
     # a cut may leave part of a character
-    text = F.when(F.col("n_spans") > 0, F.expr("make_valid_utf8(cast(kept AS string))")).otherwise(F.col("text"))
-    return (docs.join(kept.hint("merge"), "doc_id").filter("n_spans = 0 OR length(kept) > 0")
-            .withColumn("text", text).withColumn("n_chars", F.when(F.col("n_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    text = F.when(cut, F.expr("make_valid_utf8(cast(found.kept AS string))")).otherwise(F.col("docs.text"))
+    size = F.when(cut, F.length(text)).otherwise(F.col("docs.n_chars")).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": text, "n_chars": size}
+    return (docs.alias("docs").join(found.hint("merge").alias("found"), "doc_id").filter("found.n_spans = 0 OR length(found.kept) > 0")
+            .select(*[changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in docs.columns]))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
