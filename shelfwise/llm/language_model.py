@@ -221,7 +221,6 @@ def count_fragments(packed: DataFrame, fragments: int) -> DataFrame:
                                    nulls(pa.int32()), *[nulls(pa.int64())] * 3, nulls(pa.binary())], names)
 
             pairs, times = np.unique((word[learnt].astype(np.uint64) << np.uint64(32)) | join("following", np.uint32)[learnt], return_counts=True)
-            pairs, times = pairs[times > 1], times[times > 1]
             first = (pairs >> np.uint64(32)).astype(np.int64)
             mass = np.bincount(first, times, len(words))
             keys = np.concatenate((words[counts > 0], mix(words[mass > 0] ^ _MASS), pair_keys(words[first], pairs & _LOW)))
