@@ -33,6 +33,17 @@ def test_similar_items_do_not_depend_on_blocks(spark):
         assert np.allclose([f[3] for f in found], [e[3] for e in expected], atol=1e-6)
 
 
+def test_only_pairs_that_may_be_listed_are_worked_out_exactly(monkeypatch):
+    draw, exact = np.random.default_rng(4), []
+    books = draw.normal(size=(4000, 8))
+    einsum = np.einsum
+    monkeypatch.setattr(similar.np, "einsum", lambda how, a, b: exact.append(len(a)) or einsum(how, a, b))
+    row, place, marks = similar.nearest(books[:500], books, 11, 1 << 14)
+    unit = books / np.linalg.norm(books, axis=1)[:, None]
+    assert sum(exact) < 500 * 4000 / 20
+    assert np.allclose(marks.reshape(500, 11) / 1e6, -np.sort(-(unit[:500] @ unit.T), axis=1)[:, :11], atol=6e-7)
+
+
 @pytest.mark.parametrize("part_rows", [3, 65_536])
 def test_new_readers_get_the_ridge_solution(spark, part_rows):
     draw = np.random.default_rng(5)
