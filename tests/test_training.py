@@ -79,3 +79,18 @@ def test_segmentation_run_laws(spark, small):
     labels = out.select("cluster").distinct().count()
     assert labels == 4
     assert out.count() == segments.active_user_features(spark, small).count()
+
+
+def jobs_of(spark, work):
+    spark.sparkContext.setJobGroup("counted", "")
+    work()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted"))
+
+
+def test_all_starts_share_the_passes_over_the_points(spark):
+    draw = np.random.default_rng(1)
+    points = spark.createDataFrame(draw.normal(size=(300, 3)).tolist(), ", ".join(f"{c} double" for c in segment.Z_FEATURES)).persist()
+    fits = {}
+    few = jobs_of(spark, lambda: fits.update(kmeans.inertia_sweep(points, range(2, 7), n_init=8)))
+    assert few < 200 and [len(fits[k][1]) for k in range(2, 7)] == [2, 3, 4, 5, 6]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
