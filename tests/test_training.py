@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paths import data_root
-from shelfwise.operators import factorization as fz, kmeans, segment
+from shelfwise.operators import factorization as fz, kmeans, segment, silhouette
 from shelfwise.plans import segments, training
 
 
@@ -94,3 +94,10 @@ def test_all_starts_share_the_passes_over_the_points(spark):
     few = jobs_of(spark, lambda: fits.update(kmeans.inertia_sweep(points, range(2, 7), n_init=8)))
     assert few < 200 and [len(fits[k][1]) for k in range(2, 7)] == [2, 3, 4, 5, 6]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_labellings_share_the_distances(spark):
+    points = spark.createDataFrame([(0.0, 0, 0), (1.0, 0, 1), (4.0, 1, 1), (6.0, 1, 1)], "x double, one int, two int")
+    found = {r.labelling: r.silhouette for r in silhouette.silhouettes(points, ("x",), ["one", "two"]).collect()}
+    alone = {c: silhouette.silhouette(points, ("x",), c).first()[0] for c in ("one", "two")}
+    assert found == {c: pytest.approx(alone[c], abs=1e-12) for c in alone} and found["one"] == pytest.approx(0.653734, abs=1e-6)
