@@ -101,3 +101,15 @@ def test_labellings_share_the_distances(spark):
     found = {r.labelling: r.silhouette for r in silhouette.silhouettes(points, ("x",), ["one", "two"]).collect()}
     alone = {c: silhouette.silhouette(points, ("x",), c).first()[0] for c in ("one", "two")}
     assert found == {c: pytest.approx(alone[c], abs=1e-12) for c in alone} and found["one"] == pytest.approx(0.653734, abs=1e-6)
+
+
+def test_passes_leave_no_shuffled_factors_behind(spark):
+    train = spark.range(20_000).selectExpr("id % 997 AS user_id", "concat('b', xxhash64(id) % 300) AS isbn", "pmod(xxhash64(id, 1), 10) + 1D AS rating")
+    biases = fz.fit_biases(train)
+    biases.residuals.persist().count()
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles
+    before = files().size()
+    fz.fit_factors(biases, 8, 9)
+    # each pass shuffles both sides, and each of ten blocks or more writes two files
+    assert files().size() - before < 9 * 2 * 10 * 2 / 2
+    biases.residuals.unpersist()
