@@ -1,6 +1,7 @@
 """Bounded-memory approximate aggregates over ratings.
 
-* distinct readers per book: HyperLogLog++ (``approx_count_distinct``);
+* distinct readers per book: HyperLogLog sketches (``hll_sketch_agg``), which stay
+  small for books with few readers;
 * rating quantiles: Greenwald-Khanna style ``percentile_approx``;
 * heavy hitters (books rated by more than a share of all ratings):
   ``approx_top_k``, a frequent-items sketch.
@@ -8,14 +9,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.02,
                             name: str = "approx_count") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``key`` (relative error ~rsd)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(name))
+    """HyperLogLog estimate of distinct ``value`` per ``key`` (relative error ~rsd).
+
+    A sketch lists its values until they take more room than its registers, so memory
+    follows the rows, not the number of keys times the size of a full sketch.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    return df.groupBy(key).agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, registers)), F.lit(0)).alias(name))
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: tuple = (0.1, 0.25, 0.5, 0.75, 0.9),

@@ -13,7 +13,7 @@ from shelfwise.plans.ratings import RatingInputs
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct readers per book among explicit ratings (HyperLogLog++)."""
+    """Estimated distinct readers per book among explicit ratings (HyperLogLog)."""
     explicit = RatingInputs(spark, data_dir).explicit
     return sketches.approx_distinct_per_key(explicit, "isbn", "user_id", 0.02, "approx_readers")
 
