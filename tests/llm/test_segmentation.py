@@ -102,3 +102,13 @@ def test_words_do_not_depend_on_their_company(segmenter):
     together = segmenter.losses(words, np.array([k for word in words for k in segmenter.model.encode(word) or [segmenter.ids[MARK]]]))
     for word, loss in zip(words, together):
         assert segmenter.losses([word], np.array(segmenter.model.encode(word) or [segmenter.ids[MARK]])) == loss
+
+
+def test_known_words_stay_few(segmenter):
+    segmenter.clear()
+    for start in range(0, 400_000, 100_000):
+        list(segmenter.segment([" ".join(map(str, range(start, start + 100_000)))], 1))
+        # the limit, and the words of the texts that passed it
+        assert len(segmenter.places) <= 300_000
+    assert len(segmenter.places) <= 100_000
+    segmenter.clear()
