@@ -68,7 +68,8 @@ def _new_events(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
 
 def _store_events(table_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (_new_events(batch, batch_id, table_dir).write.mode("overwrite").partitionBy("loaded_on")
+        # a day's events come together first, or every task would write a file for every day
+        (_new_events(batch, batch_id, table_dir).hint("rebalance", "loaded_on").write.mode("overwrite").partitionBy("loaded_on")
          .parquet(f"{table_dir}/batch_id={batch_id}"))
     return write
 

@@ -66,3 +66,15 @@ def test_sessions_equal_those_of_all_events_at_once(spark, tmp_path, rounds, mon
     rounds(lambda events: rating_events.start_reader_sessions(events, f"{tmp_path}/events", f"{tmp_path}/sessions", f"{tmp_path}/checkpoint"))
     found = sorted(map(tuple, rating_events.current_sessions(spark, f"{tmp_path}/sessions").collect()))
     assert found == [(1, START - 0.5 * day, START + day, 3, 2), (1, START + 2.5 * day, START + 4.4 * day, 3, 2), (8, START + 3 * day, START + 3 * day, 1, 1)]
+
+
+def test_a_day_of_a_batch_is_stored_in_one_file(spark, tmp_path):
+    spark.createDataFrame([event(n, n % 5) for n in range(400)], SCHEMA).write.parquet(f"{tmp_path}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small parts stay apart, as those of many events do
+    try:
+        events = rating_events.rating_event_stream(spark, f"{tmp_path}/landing", spark.createDataFrame([], SCHEMA).schema)
+        rating_events.start_event_dedup(events, f"{tmp_path}/events", f"{tmp_path}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "events").rglob("*.parquet"))) == 5
+    assert rating_events.distinct_events(spark, f"{tmp_path}/events").count() == 400
